@@ -43,14 +43,19 @@ def spark():
 
 
 def _norm(v):
+    from pyspark.sql import Row
+    if isinstance(v, Row):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, float):
         if math.isnan(v):
             return None
         return round(v, 6)
     if hasattr(v, "tolist"):
         return tuple(v.tolist())
-    if isinstance(v, list):
-        return tuple(v)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     return v
 
 
