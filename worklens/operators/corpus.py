@@ -182,5 +182,6 @@ def ad_type_tfidf(counts: DataFrame, unique: DataFrame) -> DataFrame:
 
 
 def message_tfidf(counts: DataFrame) -> DataFrame:
-    """Per-message TF-IDF entries ``content, term, tfidf`` with messages as documents."""
-    return tfidf(counts.withColumnRenamed("count", "tf"), "content").select("content", "term", "tfidf")
+    """Per-message TF-IDF entries ``content, term, count, w`` with messages as documents."""
+    scored = tfidf(counts.withColumnRenamed("count", "tf"), "content")
+    return scored.select("content", "term", F.col("tf").alias("count"), F.col("tfidf").alias("w"))
