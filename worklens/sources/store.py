@@ -83,10 +83,12 @@ class ReportStore:
         writer.mode("overwrite" if mode == "replace" else "append").parquet(self.path(collection))
 
     def exists(self, collection: str) -> bool:
+        """Whether any period of the collection holds a data file (an empty write leaves none)."""
         jvm = self.spark.sparkContext._jvm
         jsc = self.spark.sparkContext._jsc
-        path = jvm.org.apache.hadoop.fs.Path(self.path(collection))
-        return path.getFileSystem(jsc.hadoopConfiguration()).exists(path)
+        pattern = jvm.org.apache.hadoop.fs.Path(self.path(collection) + f"/{PERIOD_COL}=*/*.parquet")
+        found = pattern.getFileSystem(jsc.hadoopConfiguration()).globStatus(pattern)
+        return found is not None and len(found) > 0
 
     def read(self, collection: str, period: _dt.date | None = None) -> DataFrame:
         df = self.spark.read.parquet(self.path(collection))
