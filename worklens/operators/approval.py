@@ -9,12 +9,12 @@ still counts once per roster membership of its user, as the reports define.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worklens import config
 from worklens.functions import times
-from worklens.operators import common, events
+from worklens.operators import common, events, ordering
 
 
 # --- event selection -------------------------------------------------------------------------
@@ -145,15 +145,16 @@ RANK_COLUMNS = ["userId", "userName", "position", "averageSpeed", "count", "type
 def approver_ranks(speed_per_user: DataFrame) -> DataFrame:
     """Fastest first: ``totalRank`` numbers all approvers, ``posRank`` is a dense rank per position.
 
-    The input holds one row per approver, so the global ordering sorts aggregated rows only.
+    The input holds one row per approver; both ranks are numbered by a range-partitioned sort
+    with per-partition offsets, so no single task holds all approvers.
     """
     base = speed_per_user.drop("deptName", "deptId", "deptPath").distinct()
-    total = Window.orderBy(F.col("averageSpeed").asc_nulls_last(), F.col("userId").asc(),
-                           F.col("userName").asc_nulls_first(), F.col("position").asc_nulls_first())
-    pos = Window.partitionBy("position").orderBy(F.col("averageSpeed").asc_nulls_last())
-    return (base.withColumn("totalRank", F.row_number().over(total))
-            .withColumn("posRank", F.dense_rank().over(pos))
-            .select(*RANK_COLUMNS))
+    total = [F.col("averageSpeed").asc_nulls_last(), F.col("userId").asc(),
+             F.col("userName").asc_nulls_first(), F.col("position").asc_nulls_first()]
+    ranked = ordering.rank_rows(base, total, [], "totalRank", method="row")
+    ranked = ordering.rank_rows(ranked, [F.col("averageSpeed").asc_nulls_last()], ["averageSpeed"], "posRank",
+                                partition=["position"], method="dense")
+    return ranked.select(*RANK_COLUMNS)
 
 
 def latest_prior_period(history: DataFrame, period) -> DataFrame:
