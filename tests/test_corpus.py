@@ -97,3 +97,27 @@ def test_dedupe_keeps_first_label(spark):
                                "receive_time string, report_time string, spam_type string, ad_type string, content string")
     counts = rows_of(op.unique_label_counts(op.dedupe_messages(df)))
     assert counts == sorted([("X", False, 1), (None, True, 1)], key=repr)
+
+
+def test_hangul_nouns_strip_particles_and_drop_predicates(spark):
+    # Made-up sentence for the test: "Customers who register a loan get the stock event benefit."
+    text = "고객님께 대출을 신청하세요 주식의 이벤트 혜택을 드립니다 광고 스팸 무료 아이 100 abc 대출이"
+    df = spark.createDataFrame([(text,), ("",), (None,)], "t string")
+    got = [r.n for r in df.select(tx.hangul_nouns("t").alias("n")).collect()]
+    assert got[0] == ["고객님", "대출", "주식", "이벤트", "혜택", "광고", "무료", "아이"]
+    assert got[1] == [] and got[2] is None
+
+
+def test_tagged_nouns_keep_noun_tags_in_first_seen_order(spark):
+    def tagger(text):
+        # Made-up tagger for the test: the tag is written after a slash in each word.
+        return [tuple(w.split("/")) for w in text.split()]
+    df = spark.createDataFrame([("주식/NNG 사다/VV 삼성/NNP 주식/NNG 하나/NR 그/NP 가/JKS 나/NP",)], "t string")
+    got = df.select(tx.tagged_nouns("t", tagger).alias("n")).first().n
+    assert got == ["주식", "삼성", "하나"]
+
+
+def test_noun_query_keeps_one_row_per_unique_message(spark, sf001):
+    out = corpus.extract_message_nouns(spark, sf001)
+    assert out.count() == corpus.dedupe_messages(spark, sf001).count()
+    assert out.where("noun_count <> size(noun)").count() == 0

@@ -132,6 +132,16 @@ def keyword_features(stripped: DataFrame, stop_words=tx.STOP_WORDS) -> DataFrame
                     F.size("noun").alias("noun_count")))
 
 
+def noun_features(stripped: DataFrame, tagger=None, stop_words=tx.STOP_WORDS) -> DataFrame:
+    """Like :func:`keyword_features`, with ``noun`` holding the distinct nouns of ``process_text``:
+    from ``tagger`` (``text -> [(word, tag)]``) when given, else the rule-based Hangul stand-in."""
+    nouns = (tx.tagged_nouns("process_text", tagger, stop_words) if tagger is not None
+             else tx.hangul_nouns("process_text", stop_words))
+    return (stripped.withColumn("noun", nouns)
+            .select(*CORPUS, F.length("content").alias("content_len"), "process_text", "noun",
+                    F.size("noun").alias("noun_count")))
+
+
 def keyword_rich(features: DataFrame, n: int = 5) -> DataFrame:
     return features.where(F.col("noun_count") >= n)
 

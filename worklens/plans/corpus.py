@@ -96,6 +96,16 @@ def extract_message_keywords(spark: SparkSession, root: str) -> DataFrame:
     return _features(spark, root)
 
 
+def extract_message_nouns(spark: SparkSession, root: str, tagger=None) -> DataFrame:
+    """De-duplicated messages with their distinct nouns in first-seen order.
+
+    ``tagger`` is an optional Korean morphological analyser (``text -> [(word, tag)]``) whose
+    common, proper, numeral and pronoun tags are kept; without one a rule-based stand-in strips
+    particles from Hangul words and drops predicate forms.
+    """
+    return op.noun_features(op.strip_text(_unique(spark, root)), tagger)
+
+
 def keyword_rich_messages(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """De-duplicated messages with at least ``n`` distinct keywords."""
     return op.keyword_rich(_features(spark, root), n)
