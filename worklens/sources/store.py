@@ -52,6 +52,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return shared_dir(spark)
 
 
+def save_table(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` as Parquet under a new folder of the shared checkpoint folder and reads it back.
+
+    Like ``checkpoint()`` this cuts the lineage (a lost executor costs one step, not the whole
+    history), and the re-read table carries its measured size, so size estimates of iterative
+    plans do not compound from one step to the next.
+    """
+    import uuid
+    path = f"{shared_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def store_root(spark: SparkSession, root: str | None = None) -> str:
     if root:
         return root.rstrip("/")
