@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding as recursive queries of an embedded DuckDB in every task.
 
 A piece of text begins as one row per byte. The rows join a table of all token pairs that make a token;
-each step contracts a piece's pairs of least rank, from the left, until no row finds a partner. Decoding
+each step contracts the leftmost pair of least rank of every piece, until no row finds a partner. Decoding
 joins ids to the vocabulary and aggregates the bytes in order of position.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,12 +22,34 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPACE = "\t-\r \x85\xa0  -     　"
 _UNIT_PATTERN = f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+"
 
-#: Bytes and tokens in one query, and words with their ids that a task remembers.
-QUERY_BYTES, QUERY_TOKENS, REMEMBERED_WORDS = 400_000, 500_000, 300_000
+#: Bytes and tokens in one query, and pieces and words with their ids that a task remembers.
+QUERY_BYTES, QUERY_TOKENS, REMEMBERED_PIECES, REMEMBERED_WORDS = 400_000, 500_000, 400_000, 200_000
 TEXT_CHUNK = 2_000_000
+#: Pieces of fewer bytes contract one pair a step, longer ones all pairs of least rank at once.
+LONG_PIECE = 100
 
 # tokens: piece, place of its first byte, id, place of the next token (-1 at the end), and the step.
+# A pair is one number made of its rank and the places of its first token, its second and the one after,
+# eight bits each, so that the least number is the leftmost pair of least rank.
 ENCODE_SQL = """
+WITH RECURSIVE tokens(piece, place, id, next, step) AS (
+  SELECT piece, place, id, next, 0 FROM bytes
+  UNION ALL
+  SELECT t.piece, t.place, CASE WHEN t.place = (pair >> 16) & 255 THEN (pair >> 24)::INT ELSE t.id END,
+    CASE WHEN t.place = (pair >> 16) & 255 THEN (pair & 255)::INT - 1 ELSE t.next END, t.step + 1
+  FROM tokens t JOIN (
+    SELECT a.piece, min((merged::BIGINT << 24) | (a.place << 16) | (b.place << 8) | (b.next + 1)) AS pair
+    FROM tokens a JOIN tokens b ON a.piece = b.piece AND a.next = b.place
+    JOIN merges ON merges.pair = (a.id::BIGINT << 32) | b.id GROUP BY a.piece) least ON t.piece = least.piece
+  WHERE t.place <> (pair >> 8) & 255)
+SELECT piece, list(id ORDER BY place) AS ids
+FROM tokens JOIN (SELECT piece, max(step) AS step FROM tokens GROUP BY piece) USING (piece, step)
+GROUP BY piece ORDER BY piece
+"""
+
+# The same result in fewer steps. Once a token is made, no pair with it ranks below it, so the other pairs
+# of the same rank contract next anyway.
+ENCODE_LONG_SQL = """
 WITH RECURSIVE tokens(piece, place, id, next, step) AS (
   SELECT piece, place, id, next, 0 FROM bytes
   UNION ALL (
@@ -79,7 +102,7 @@ class BytePairs:
         self._table("vocabulary", id=pa.array(list(ranks.values()), pa.int32()),
                     bytes=pa.array([token.decode("latin-1") for token in ranks]))
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.units = regex.compile(_UNIT_PATTERN).findall
+        self.units = re.compile(_UNIT_PATTERN).findall
         self.pieces: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {}
 
@@ -89,8 +112,14 @@ class BytePairs:
         self.db.unregister("given")
 
     def _merge(self, pieces: list[str]) -> None:
-        """Learns the ids of pieces, as many per query as :data:`QUERY_BYTES` allows."""
-        coded = [piece.encode() for piece in pieces]
+        """Learns the ids of pieces."""
+        coded = [(piece, piece.encode()) for piece in pieces]
+        self._merge_with(ENCODE_SQL, [c for c in coded if len(c[1]) < LONG_PIECE])
+        self._merge_with(ENCODE_LONG_SQL, [c for c in coded if len(c[1]) >= LONG_PIECE])
+
+    def _merge_with(self, query: str, pieces: list[tuple[str, bytes]]) -> None:
+        """Runs a query over pieces, as many at a time as :data:`QUERY_BYTES` allows."""
+        pieces, coded = zip(*pieces) if pieces else ((), ())
         sizes = np.array([len(c) for c in coded])
         part = np.cumsum(sizes) // QUERY_BYTES
         for k in np.unique(part):
@@ -103,7 +132,7 @@ class BytePairs:
             self.db.register("bytes", pa.table({
                 "piece": np.repeat(np.arange(len(size), dtype=np.int32), size), "place": place,
                 "id": self.byte_id[np.frombuffer(b"".join(coded[begin:end]), np.uint8)], "next": following}))
-            ids = self.db.sql(ENCODE_SQL).to_arrow_table()["ids"].combine_chunks()
+            ids = self.db.sql(query).to_arrow_table()["ids"].combine_chunks()
             packed, cuts = ids.values.to_numpy().astype("<u4").tobytes(), (4 * ids.offsets.to_numpy()).tolist()
             self.pieces.update(zip(pieces[begin:end], (packed[a:b] for a, b in zip(cuts[:-1], cuts[1:]))))
 
@@ -112,8 +141,10 @@ class BytePairs:
         units = [self.units(text) for text in texts]
         new = {unit for own in units for unit in own} - self.known.keys()
         if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known, self.pieces = {}, {}
+            self.known = {}
             new = {unit for own in units for unit in own}
+        if len(self.pieces) > REMEMBERED_PIECES:
+            self.pieces = {}
         split = [self.split(unit) for unit in new]
         if pieces := list({piece for own in split for piece in own} - self.pieces.keys()):
             self._merge(pieces)
