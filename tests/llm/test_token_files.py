@@ -40,7 +40,7 @@ def test_marks_and_cases(spark):
     texts = ["It's. it's'. a.b c,, D!'s x''s DON'T. don't", "a\x1cb \xa0c", "É. É. é'll.", "<|endoftext|> <|endoftext|>.", "ΑΣ. 12.5% 3'd"]
     library = Tokenizer.from_str(tf.read_tokenizer())
     library.encode_special_tokens = True
-    known = tf._WordIds(tf.read_tokenizer(), "<u2")
+    known = tf._WordIds(tf.read_tokenizer(), "H")
     for text in texts:
         words = text.encode().lower().split()
         known.learn(set(words))

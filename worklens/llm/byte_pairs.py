@@ -23,7 +23,7 @@ _SPACE = "\t-\r \x85\xa0  -     　"
 _UNIT_PATTERN = f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+"
 
 #: Bytes and tokens in one query, and pieces and words with their ids that a task remembers.
-QUERY_BYTES, QUERY_TOKENS, REMEMBERED_PIECES, REMEMBERED_WORDS = 400_000, 500_000, 400_000, 200_000
+QUERY_BYTES, QUERY_TOKENS, REMEMBERED_PIECES, REMEMBERED_WORDS = 400_000, 500_000, 700_000, 600_000
 TEXT_CHUNK = 2_000_000
 #: Pieces of fewer bytes contract one pair a step, longer ones all pairs of least rank at once.
 LONG_PIECE = 100
@@ -139,15 +139,16 @@ class BytePairs:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         units = [self.units(text) for text in texts]
-        new = {unit for own in units for unit in own} - self.known.keys()
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known = {}
-            new = {unit for own in units for unit in own}
+        words = set().union(*units)
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known = {word: self.known[word] for word in words & self.known.keys()}
+        new = list(words - self.known.keys())
+        split = [self.split(word) for word in new]
+        pieces = set().union(*split)
         if len(self.pieces) > REMEMBERED_PIECES:
-            self.pieces = {}
-        split = [self.split(unit) for unit in new]
-        if pieces := list({piece for own in split for piece in own} - self.pieces.keys()):
-            self._merge(pieces)
+            self.pieces = {piece: self.pieces[piece] for piece in pieces & self.pieces.keys()}
+        if missing := pieces - self.pieces.keys():
+            self._merge(list(missing))
         self.known.update(zip(new, (b"".join(map(self.pieces.__getitem__, own)) for own in split)))
         return [b"".join(map(self.known.__getitem__, own)) for own in units]
 

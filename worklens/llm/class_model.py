@@ -155,7 +155,7 @@ def _as_units(documents: DataFrame, shared: Broadcast) -> DataFrame:
 
 
 def _neighbour_counts(texts: DataFrame, classes: Broadcast, units: int) -> DataFrame:
-    """``unit, row``: how often each class comes before and after a unit, as ``2 * CLASSES`` packed numbers."""
+    """``unit, place, n``: how often each class comes before a unit, and after it from place ``CLASSES`` on."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of, total = classes.value, None
@@ -173,26 +173,26 @@ def _neighbour_counts(texts: DataFrame, classes: Broadcast, units: int) -> DataF
             seen = np.flatnonzero(rows.any(axis=1))
             for part in np.array_split(seen, len(seen) // 5000 + 1):
                 unit, place = np.nonzero(rows[part])
-                yield pa.record_batch([part[unit], place, rows[part][unit, place]], names=["unit", "place", "n"])
+                yield pa.record_batch([part[unit].astype(np.int32), place.astype(np.int16), rows[part][unit, place]], names=["unit", "place", "n"])
 
-    return (texts.select("units").mapInArrow(count, "unit long, place long, n long")
+    return (texts.select("units").mapInArrow(count, "unit int, place short, n long")
             .groupBy("unit", "place").agg(F.sum("n").alias("n")))
 
 
 def _counts_matrix(texts: DataFrame, of: np.ndarray) -> np.ndarray:
     """Neighbouring classes of every unit; at most ``1 / OWN_SHARE + ENDINGS + 1`` rows of ``2 * CLASSES``."""
     shared = texts.sparkSession.sparkContext.broadcast(of)
-    counts = _neighbour_counts(texts, shared, len(of)).toPandas()
-    matrix = np.zeros((len(of), 2 * CLASSES))
-    matrix[counts["unit"], counts["place"]] = counts["n"]
+    counts = _neighbour_counts(texts, shared, len(of)).toArrow()
+    matrix = np.zeros((len(of), 2 * CLASSES), np.float32)
+    for part in counts.to_batches():
+        matrix[part["unit"].to_numpy(), part["place"].to_numpy()] = part["n"].to_numpy()
     shared.unpersist()
     return matrix
 
 
 def _transitions(matrix: np.ndarray, of: np.ndarray) -> np.ndarray:
     """Smoothed log10 probability of each class (column) after each class (row)."""
-    follow = np.zeros((CLASSES, CLASSES))
-    np.add.at(follow, of, matrix[:, CLASSES:])
+    follow = np.stack([matrix[of == k, CLASSES:].sum(axis=0, dtype=float) for k in range(CLASSES)])
     follow += SMOOTHING
     return np.log10(follow / follow.sum(axis=1, keepdims=True))
 

@@ -14,6 +14,7 @@ import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,7 @@ from worklens.sources.store import shared_dir
 
 MAGIC = b"TOKENIDS"
 #: Words with their ids that a task remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 #: One in so many numbers has the position of its one among the high bits noted.
 SAMPLE = 256
 _READ_TOKENS = 1 << 20
@@ -146,28 +147,38 @@ class TokenFile:
 class _WordIds(dict):
     """Packed ids per word. The tokenizer splits at white space and ignores case, so words stand alone."""
 
-    _LETTERS = re.compile(r"[^\W\d_]+")
-    _MARKED = re.compile(r"(.*[a-z])([!-&(-/:-@\[-`{-~]+)", re.DOTALL)
-
-    def __init__(self, tokenizer: str, dtype: str):
+    def __init__(self, tokenizer: str, code: str):
         super().__init__()
         from tokenizers import Tokenizer
-        self.tokenizer, self.dtype = Tokenizer.from_str(tokenizer), dtype
+        self.tokenizer, self.code = Tokenizer.from_str(tokenizer), code
         self.tokenizer.encode_special_tokens = True
+        self.pieces: dict[str, bytes] = {}
 
     def learn(self, words: set[bytes]) -> None:
-        new = words - self.keys()
-        if len(self) + len(new) > REMEMBERED_WORDS:
+        if len(self) > REMEMBERED_WORDS:
+            kept = {word: self[word] for word in words & self.keys()}
             self.clear()
-            new = words
-        # Marks after a letter are pieces of their own.
-        parts = {w: m.groups() if (m := self._MARKED.fullmatch(t)) else (t,) for w in new for t in [w.decode()]}
-        ids = self._encode(list({p for own in parts.values() for p in own}))
-        self.update((w, b"".join([ids[p] for p in own])) for w, own in parts.items())
-
-    def _encode(self, parts: list[str]) -> dict[str, bytes]:
-        encoded = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        return {part: np.array(e.ids, self.dtype).tobytes() for part, e in zip(parts, encoded)}
+            self.update(kept)
+            self.pieces = {}
+        new = list(words - self.keys())
+        texts = [word.decode() for word in new]
+        # All new words are split into pieces in one go, if they keep their places in the normal form.
+        joined = self.tokenizer.normalizer.normalize_str(" ".join(texts))
+        if list(map(len, joined.split(" "))) != list(map(len, texts)):
+            encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            self.update((word, array(self.code, e.ids).tobytes()) for word, e in zip(new, encoded))
+            return
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str(joined)
+        pieces, merge = self.pieces, self.tokenizer.model.tokenize
+        for piece in {piece for piece, _ in split} - pieces.keys():
+            pieces[piece] = array(self.code, [token.id for token in merge(piece)]).tobytes()
+        at, end = 0, -1
+        for word, text in zip(new, texts):
+            end += len(text) + 1
+            first = at
+            while at < len(split) and split[at][1][0] < end:
+                at += 1
+            self[word] = pieces[split[first][0]] if at == first + 1 else b"".join([pieces[p] for p, _ in split[first:at]])
 
 
 _loaded: dict[int, _WordIds] = {}
@@ -203,7 +214,7 @@ def write_token_files(documents: DataFrame, folder: str | None = None, end_id: i
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         if (key := hash(shared.value)) not in _loaded:
             _loaded.clear()
-            _loaded[key] = _WordIds(shared.value, dtype)
+            _loaded[key] = _WordIds(shared.value, np.dtype(dtype).char)
         known, end = _loaded[key], np.array([end_id], dtype).tobytes()
         path, writer = f"{target}/{uuid.uuid4().hex}.tokens", None
         for batch in batches:
