@@ -9,7 +9,7 @@ from worklens.config import Period
 from worklens.operators import approval as ap
 from worklens.plans.inputs import WeekInputs
 from worklens.sources import tables
-from worklens.sources.store import ReportStore
+from worklens.sources.store import ReportStore, scratch_path
 
 APPROVAL_COLLECTIONS = {
     "apvlUsePerDay": "drafts_per_weekday",
@@ -131,11 +131,12 @@ def approver_ranks(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def rank_history(spark: SparkSession, root: str, store: ReportStore | None = None) -> DataFrame:
-    """Stored leaderboard history: the given history table plus periods this store has written."""
+    """Stored leaderboard history: the periods this store has written, and those of the given history table
+    that it has not."""
     hist = tables.read_table(spark, root, "rank_history")
     if store is not None and store.exists(LEADERBOARD):
         written = ap.history_rows(store.read(LEADERBOARD).drop("period"))
-        hist = hist.unionByName(written)
+        hist = hist.join(written.select("date").distinct(), on="date", how="left_anti").unionByName(written)
     return hist
 
 
@@ -189,11 +190,12 @@ def backfill_approver_leaderboard(spark: SparkSession, root: str, weeks=("2024-0
     """Runs the leaderboard for each week, oldest first, each comparing with the history so far.
 
     Every week uses the roster snapshot of ``snapshot_as_of`` (default: the last week's as_of);
-    each week's rows are written to the leaderboard collection before the next week reads it.
+    each week's rows are written to the leaderboard collection before the next week reads it. Without
+    ``store_root`` that collection lies apart from the weekly run's, which compares with its own history.
     """
     ordered = sorted(Period.of(w) for w in weeks)
     snap = Period.of(snapshot_as_of or ordered[-1].as_of).snapshot_day
-    store = ReportStore(spark, store_root)
+    store = ReportStore(spark, store_root or scratch_path(spark, "leaderboard-backfill"))
     base = tables.read_table(spark, root, "rank_history")
     written = []
     for period in ordered:

@@ -32,8 +32,7 @@ def consolidate_monthly_complaints(spark: SparkSession, root: str, month: str =
              .select("path", "line_no", F.decode("line", "UTF-8").alias("line")))
     rows = op.monthly_complaints(lines)
     out = out_path or scratch_path(spark, "corpus", "monthly")
-    rows.withColumn("month", F.lit(month)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("month").parquet(out)
+    rows.write.mode("overwrite").parquet(f"{out}/month={month}")
     return spark.read.parquet(out).where(F.col("month") == month).select(*op.CORPUS)
 
 

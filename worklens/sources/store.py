@@ -1,7 +1,7 @@
 """The report store: named collections of rows, one partition per report period.
 
 A collection lives at ``<store>/<collection>/period=<yyyy-MM-dd>/``. Writing a period replaces
-that period only (dynamic partition overwrite), so a re-run or a restart of a weekly job leaves
+that period's folder only, also with no rows at all, so a re-run or a restart of a weekly job leaves
 each collection holding the period once. The store root is a shared folder: the session setting
 ``spark.worklens.store`` if present, else a ``worklens-store`` folder beside the cluster's
 ``spark.checkpoint.dir``.
@@ -47,6 +47,12 @@ def shared_dir(spark: SparkSession) -> str:
     return value
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any file system that Spark reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` usable and return the shared folder."""
     return shared_dir(spark)
@@ -91,12 +97,11 @@ class ReportStore:
 
         ``mode='replace'`` overwrites only that period; ``mode='append'`` adds to it.
         """
-        out = df.withColumn(PERIOD_COL, F.lit(period))
-        writer = out.write.partitionBy(PERIOD_COL).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite" if mode == "replace" else "append").parquet(self.path(collection))
+        folder = f"{self.path(collection)}/{PERIOD_COL}={period.isoformat()}"
+        df.write.mode("overwrite" if mode == "replace" else "append").parquet(folder)
 
     def exists(self, collection: str) -> bool:
-        """Whether any period of the collection holds a data file (an empty write leaves none)."""
+        """Whether any period of the collection has been written."""
         jvm = self.spark.sparkContext._jvm
         jsc = self.spark.sparkContext._jsc
         pattern = jvm.org.apache.hadoop.fs.Path(self.path(collection) + f"/{PERIOD_COL}=*/*.parquet")
