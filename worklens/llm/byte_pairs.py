@@ -23,7 +23,7 @@ _SPACE = "\t-\r \x85\xa0  -     　"
 _UNIT_PATTERN = f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+"
 
 #: Bytes and tokens in one query, and pieces and words with their ids that a task remembers.
-QUERY_BYTES, QUERY_TOKENS, REMEMBERED_PIECES, REMEMBERED_WORDS = 400_000, 500_000, 700_000, 600_000
+QUERY_BYTES, QUERY_TOKENS, REMEMBERED_PIECES, REMEMBERED_WORDS = 250_000, 300_000, 500_000, 350_000
 TEXT_CHUNK = 2_000_000
 #: Pieces of fewer bytes contract one pair a step, longer ones all pairs of least rank at once.
 LONG_PIECE = 100
@@ -97,7 +97,7 @@ class BytePairs:
         self.byte_id = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = [(ranks[token[:k]] << 32 | ranks[token[k:]], rank) for token, rank in ranks.items()
                  for k in range(1, len(token)) if token[:k] in ranks and token[k:] in ranks]
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB", "temp_directory": ""})
         self._table("merges", pair=pa.array([p for p, _ in pairs], pa.int64()), merged=pa.array([m for _, m in pairs], pa.int32()))
         self._table("vocabulary", id=pa.array(list(ranks.values()), pa.int32()),
                     bytes=pa.array([token.decode("latin-1") for token in ranks]))

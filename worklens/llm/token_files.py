@@ -27,7 +27,7 @@ from worklens.sources.store import shared_dir
 
 MAGIC = b"TOKENIDS"
 #: Words with their ids that a task remembers.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 1_000_000
 #: One in so many numbers has the position of its one among the high bits noted.
 SAMPLE = 256
 _READ_TOKENS = 1 << 20
@@ -144,41 +144,63 @@ class TokenFile:
         return self.read(self.ends[i - 1] if i else 0, self.ends[i])
 
 
+class _Pieces(dict):
+    """Packed ids of pieces, as the tokenizer's own splitting makes them."""
+
+    def __init__(self, model, code: str):
+        super().__init__()
+        self.merge, self.code = model.tokenize, code
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = array(self.code, [token.id for token in self.merge(piece)]).tobytes()
+        return ids
+
+
 class _WordIds(dict):
     """Packed ids per word. The tokenizer splits at white space and ignores case, so words stand alone."""
 
+    # Marks after a letter form one piece; an apostrophe may begin a piece with the letters after it.
+    _MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+
     def __init__(self, tokenizer: str, code: str):
         super().__init__()
         from tokenizers import Tokenizer
         self.tokenizer, self.code = Tokenizer.from_str(tokenizer), code
         self.tokenizer.encode_special_tokens = True
-        self.pieces: dict[str, bytes] = {}
+        self.pieces = _Pieces(self.tokenizer.model, code)
 
     def learn(self, words: set[bytes]) -> None:
         if len(self) > REMEMBERED_WORDS:
             kept = {word: self[word] for word in words & self.keys()}
             self.clear()
             self.update(kept)
-            self.pieces = {}
-        new = list(words - self.keys())
-        texts = [word.decode() for word in new]
-        # All new words are split into pieces in one go, if they keep their places in the normal form.
+            self.pieces.clear()
+        pieces, others = self.pieces, []
+        for word in words - self.keys():
+            if word.isalpha():
+                self[word] = pieces[word.decode()]
+            elif (letters := word.rstrip(self._MARKS)).isalpha():
+                self[word] = pieces[letters.decode()] + pieces[word[len(letters):].decode()]
+            else:
+                others.append(word)
+        self._split(others)
+
+    def _split(self, words: list[bytes]) -> None:
+        """Splits words in one go, if they keep their places in the tokenizer's normal form."""
+        texts = [word.decode() for word in words]
         joined = self.tokenizer.normalizer.normalize_str(" ".join(texts))
         if list(map(len, joined.split(" "))) != list(map(len, texts)):
             encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            self.update((word, array(self.code, e.ids).tobytes()) for word, e in zip(new, encoded))
+            self.update((word, array(self.code, e.ids).tobytes()) for word, e in zip(words, encoded))
             return
         split = self.tokenizer.pre_tokenizer.pre_tokenize_str(joined)
-        pieces, merge = self.pieces, self.tokenizer.model.tokenize
-        for piece in {piece for piece, _ in split} - pieces.keys():
-            pieces[piece] = array(self.code, [token.id for token in merge(piece)]).tobytes()
         at, end = 0, -1
-        for word, text in zip(new, texts):
+        for word, text in zip(words, texts):
             end += len(text) + 1
             first = at
             while at < len(split) and split[at][1][0] < end:
                 at += 1
-            self[word] = pieces[split[first][0]] if at == first + 1 else b"".join([pieces[p] for p, _ in split[first:at]])
+            self[word] = b"".join([self.pieces[piece] for piece, _ in split[first:at]])
 
 
 _loaded: dict[int, _WordIds] = {}
@@ -220,8 +242,8 @@ def write_token_files(documents: DataFrame, folder: str | None = None, end_id: i
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                split = [(text.as_py() or "").encode().lower().split() for text in part.column(1)]
-                known.learn({word for own in split for word in own})
+                split = [(text or b"").lower().split() for text in part.column(1).cast(pa.binary()).to_pylist()]
+                known.learn(set().union(*split))
                 for doc_id, own in zip(part.column(0).to_pylist(), split):
                     writer = writer or TokenFileWriter(path, dtype)
                     writer.add(doc_id, b"".join(map(known.__getitem__, own)) + end)
