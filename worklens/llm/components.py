@@ -20,10 +20,9 @@ def component_labels(edges: DataFrame) -> DataFrame:
     size and each is checkpointed. Self-links only name a node; a table without edges has no labels.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    alone = edges.select(F.explode(F.array("u", "v")).alias("node"))
-    edges = (edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-             .distinct().checkpoint())
-    nodes = alone.distinct().checkpoint()
+    links = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
+    nodes = links.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    edges = links.where("u <> v")
     state = None
     while True:
         both = edges.union(edges.select("v", "u"))
