@@ -143,15 +143,23 @@ def passes_basic_rules(n_words: str = "n_words", n_repeat_words: str = "n_repeat
     return (F.col(n_words) >= 50) & (100 * F.col(n_repeat_words) <= 50 * F.col(n_words))
 
 
+def _beside_language(rows: DataFrame, per_language: DataFrame) -> DataFrame:
+    """Rows with the values of their language. Each language is dealt over all partitions, as one may hold most rows."""
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*rows.columns), F.lit(parts)).cast("int"))
+    copies = per_language.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return dealt.join(copies, on=["lang", "_part"], how="left").drop("_part")
+
+
 def usual_bands(measured: DataFrame) -> DataFrame:
     """``lang, middle, spread`` of each measure among the texts that pass the basic rules.
 
     The spread is the median distance from the median, scaled to a standard deviation, and at least
     :data:`LEAST_SPREAD` of the median, so that a handful of alike texts makes no narrow band.
     """
-    good = measured.where(passes_basic_rules()).select(F.coalesce("lang", F.lit("")).alias("lang"), *MEASURES)
+    good = measured.where(passes_basic_rules()).withColumn("lang", F.coalesce("lang", F.lit("")))
     middle = good.groupBy("lang").agg(*[F.percentile_approx(m, 0.5).alias(f"{m}_middle") for m in MEASURES])
-    away = good.join(middle, on="lang").groupBy("lang").agg(*[
+    away = _beside_language(good, middle).groupBy("lang").agg(*[
         F.percentile_approx(F.abs(F.col(m) - F.col(f"{m}_middle")), 0.5).alias(f"{m}_away") for m in MEASURES])
     return middle.join(away, on="lang").select("lang", *[x for m in MEASURES for x in (
         f"{m}_middle", F.greatest(1.4826 * F.col(f"{m}_away"), LEAST_SPREAD * F.col(f"{m}_middle")).alias(f"{m}_spread"))])
@@ -171,6 +179,6 @@ def judge_quality(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     away = lambda m: (F.col(m) - F.col(f"{m}_middle")) / F.col(f"{m}_spread")
     usual = ((away(entropy) >= -LEAST_VARIETY) & (F.abs(away(chars)) <= MOST_LENGTH_AWAY)
              & (F.col(share) <= F.col(f"{share}_middle") + MOST_BYTES))
-    judged = measured.withColumn("lang", F.coalesce("lang", F.lit(""))).join(bands, on="lang", how="left")
+    judged = _beside_language(measured.withColumn("lang", F.coalesce("lang", F.lit(""))), bands)
     return judged.select(id_col, *_COUNTS, (~passes_basic_rules()).alias("base_failed"),
                          (passes_basic_rules() & F.coalesce(usual, F.lit(True))).alias("kept"), *MEASURES)
