@@ -19,6 +19,14 @@ from worklens.operators import common, events, ordering
 
 # --- event selection -------------------------------------------------------------------------
 
+def approval_log(activity: DataFrame, tenant: int = config.TENANT, app: str = config.APPROVAL_APP) -> DataFrame:
+    """Draft and approval events with only the fields that the reports use, in the layout of the activity log."""
+    data = F.struct(*[F.col(f"data.{f}") for f in ("documentId", "formName", "docStatus", "prevCompletedAt")])
+    return (events.app_events(activity, app, tenant)
+            .where(F.col("action").isin(config.DRAFT_ACTION, config.APPROVAL_ACTION))
+            .select("companyId", "appName", "action", "userId", "time", data.alias("data")))
+
+
 def drafts(activity: DataFrame, tenant: int = config.TENANT, app: str = config.APPROVAL_APP) -> DataFrame:
     """Draft events with a readable time: ``userId, day, formName, documentId``."""
     df = events.app_events(activity, app, tenant).where(F.col("action") == config.DRAFT_ACTION)

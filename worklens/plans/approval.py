@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from worklens.config import Period
 from worklens.operators import approval as ap
-from worklens.plans.inputs import WeekInputs
+from worklens.plans.inputs import WeekInputs, kept
 from worklens.sources import tables
 from worklens.sources.store import ReportStore, scratch_path
 
@@ -31,8 +31,9 @@ class ApprovalReports:
         self.inputs = inputs
         self.stamp = inputs.period.stamp
         self.roster = inputs.roster
-        self.drafts = ap.drafts(inputs.activity)
-        self.approvals = ap.approvals(inputs.activity)
+        self.log = ap.approval_log(inputs.activity)
+        self.drafts = ap.drafts(self.log)
+        self.approvals = ap.approvals(self.log)
         self.draft_joined = ap.with_memberships(ap.draft_counts(self.drafts), self.roster)
 
     def drafts_per_weekday(self):
@@ -65,14 +66,15 @@ class ApprovalReports:
     def approver_ranks(self):
         return ap.approver_ranks(self.approval_speed_per_user())
 
-    def approver_rank_change(self, history: DataFrame):
+    def approver_rank_change(self, history: DataFrame, speed: DataFrame | None = None):
         prior = ap.latest_prior_period(history, self.inputs.period)
-        speed = self.approval_speed_per_user()
+        speed = speed or self.approval_speed_per_user()
         return ap.approver_rank_change(ap.approver_ranks(speed), speed, prior, self.roster)
 
     def write_all(self, store: ReportStore) -> list[str]:
-        for collection, method in APPROVAL_COLLECTIONS.items():
-            store.write(getattr(self, method)(), collection, self.stamp)
+        with kept(self.log):
+            for collection, method in APPROVAL_COLLECTIONS.items():
+                store.write(getattr(self, method)(), collection, self.stamp)
         return list(APPROVAL_COLLECTIONS)
 
 
@@ -169,9 +171,12 @@ def report_period_range(spark: SparkSession, period: Period) -> DataFrame:
                                  F.lit("week").alias("type"), F.lit(period.stamp).alias("date"))
 
 
-def run_leaderboard(spark: SparkSession, reports: ApprovalReports, history: DataFrame, store: ReportStore) -> list[str]:
+def run_leaderboard(spark: SparkSession, reports: ApprovalReports, history: DataFrame, store: ReportStore,
+                    speed: DataFrame | None = None) -> list[str]:
+    """Writes the leaderboard; ``speed`` is the week's speed per approver where it has been stored already."""
     period = reports.inputs.period
-    store.write(reports.approver_rank_change(history), LEADERBOARD, period.stamp)
+    with kept(speed or reports.approval_speed_per_user()) as speed:
+        store.write(reports.approver_rank_change(history, speed), LEADERBOARD, period.stamp)
     store.write(report_period_range(spark, period), PERIOD_RANGE, period.stamp)
     return [LEADERBOARD, PERIOD_RANGE]
 
