@@ -1,13 +1,16 @@
 """Licence scan: whole texts and single lines matched to known licences by a canonical digest.
 
 Two texts with the same words count as the same licence whatever their case, punctuation, line
-breaks, copyright lines and British or American spelling. Each text and each of its lines is brought
-to that canonical form, hashed, and joined to the digests of the known licence texts.
+breaks, title, copyright lines, named owners and British or American spelling. Each text and each of its
+lines is brought to that canonical form, hashed, and joined to the digests of the known licence texts.
+Short texts and notices stand in this module, long texts as published in the folder ``licence_texts``.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,32 +67,62 @@ SPELLINGS = (
     (r"\backnowledgement", "acknowledgment"),
     (r"(\p{L}{3})is(e|es|ed|ing|ation|ations)\b", "$1iz$2"),
     (r"\b(fav|hon|lab|col)our", "$1or"),
+    (r"\bhttps://", "http://"),
+    (r"gnu\.org/philosophy/why-not", "gnu.org/licenses/why-not"),
 )
 
-_COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n©]*(?:copyright\b(?! notice| holder| owner)|©|c\) ?\d)[^\n]*$"
+# What differs between copies of one licence: the owners it names, list numbers and the publisher's address.
+BLANKS = (
+    (r"\bneither\s+the\s+name\b[\s\S]{1,150}?\bnor\s+the\s+names?\s+of\b[\s\S]{1,80}?\bcontributors\b", "neither the name"),
+    (r"\b(software\s+is\s+provided)\s+by\b[\s\S]{1,150}?(\W+as\s+is\b)", "$1$2"),
+    (r"\bas\s+is\b(\W+)and\b[\s\S]{1,150}?\b(disclaims?\s+all)\b", "as is$1$2"),
+    (r"\b(in\s+no\s+event\s+shall)\b[\s\S]{1,150}?\b(be\s+liable)\b", "$1 $2"),
+    (r"\b[1-4][.)]\s*(redistributions|neither\s+the\s+name|the\s+origin\s+of|altered\s+source|this\s+notice\s+may)\b", "$1"),
+    (r"\b(?:51\s+franklin\s+st|59\s+temple\s+pl|675\s+mass\s+ave)[\s\S]{0,60}?\b\d{5}(?:-\d{4})?(?:,?\s+usa)?\b", ""),
+)
+
+_COPYRIGHT_LINE = (r"(?m)^[^\p{L}\p{N}\n©]*(?:copyright\b(?! notice| holder| owner| licen[cs]e| law| statement| disclaimer| and | or )"
+                   r"|©|c\) ?\d)[^\n]*$")
+
+# Lines in canonical form that only name a licence, its version or its end.
+_TITLE_LINE = (
+    r"^(?:(?:the )?(?:mit|x11|expat|isc|zlib|0bsd|apache|mozilla public|gnu (?:lesser |library |affero )?general public"
+    r"|(?:new |modified |revised |simplified )?bsd|(?:the )?(?:bsd )?(?:zero|[023]) clause(?: bsd)?(?: new or revised| simplified)?) license"
+    r"(?: (?:mit|x11|expat|isc|zlib|0bsd))?(?: version \d(?: \d)?)?(?: (?:\d{1,2} )?\p{L}+ \d{4})?"
+    r"|version \d(?: \d)?(?: \d{1,2})? \p{L}+ \d{4}|http www apache org licenses|all rights reserved|end of terms and conditions"
+    r"|creative commons legal code|cc0 1 0 universal|(?:creative commons )?attribution [\p{L} ]*4 0 international(?: public license)?)$")
 
 
 def canonical_lines(text: Column) -> Column:
-    """The lines of a text in canonical form, without copyright lines and lines without a word."""
+    """The lines of a text in canonical form, without titles, copyright lines and lines without a word."""
     out = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, "")
-    for pattern, form in SPELLINGS:
+    for pattern, form in (*SPELLINGS, *BLANKS):
         out = F.regexp_replace(out, pattern, form)
     out = F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", " ")
-    return F.filter(F.transform(F.split(out, "\n"), lambda line: F.trim(line)), lambda line: line != "")
+    return F.filter(F.transform(F.split(out, "\n"), lambda line: F.trim(line)),
+                    lambda line: (line != "") & ~line.rlike(_TITLE_LINE))
 
 
 def _digest(canonical: Column) -> Column:
     return F.sha2(canonical, 256)
 
 
+def published_texts() -> list[tuple[str, str]]:
+    """``licence, text`` of the long licences as published, and without the advice that follows their terms."""
+    files = sorted((resources.files(__package__) / "licence_texts").iterdir(), key=lambda file: file.name)
+    whole = [(file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in files if file.name.endswith(".txt")]
+    terms = [(licence, re.split(r"(?m)^\s*END OF TERMS AND CONDITIONS\s*$", text)[0]) for licence, text in whole]
+    return list(dict.fromkeys(whole + terms))
+
+
 def known_licences(spark: SparkSession, texts: Iterable[tuple[str, str]] | None = None) -> DataFrame:
     """``licence, digest`` of every known text; the built-in texts and notices by default."""
     if texts is None:
-        texts = [*LICENCE_TEXTS, *((licence, notice.format(name)) for licence, names in LICENCE_NAMES
+        texts = [*LICENCE_TEXTS, *published_texts(), *((licence, notice.format(name)) for licence, names in LICENCE_NAMES
                                    for name in names for notice in NOTICES)]
     rows = spark.createDataFrame(list(texts), "licence string, text string")
-    digest = _digest(F.array_join(canonical_lines(F.col("text")), " "))
-    return rows.groupBy(digest.alias("digest")).agg(F.min("licence").alias("licence"))
+    words = rows.select("licence", F.array_join(canonical_lines(F.col("text")), " ").alias("words")).where("words != ''")
+    return words.groupBy(_digest(F.col("words")).alias("digest")).agg(F.min("licence").alias("licence"))
 
 
 def scan_licences(documents: DataFrame, known: DataFrame | None = None, id_col: str = "doc_id",
