@@ -49,8 +49,20 @@ def test_added_kinds():
     assert near[0].score > far[0].score
 
 
+def test_accounts_end_where_their_numbers_do():
+    # Example account numbers from public documentation, in made-up sentences.
+    accounts = ["ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "SE45 5000 0000 0583 9825 7466",
+                "PL61 1090 1014 0000 0712 1981 2874", "GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"]
+    for account in accounts + [a.replace(" ", "") for a in accounts]:
+        for after in ("", " BIC CAIXESBB", " 250 EUR", " 1250.00", " BANK", " A", " TRANSFER NOW", ", BIC", " " + accounts[0]):
+            text = "pay " + account + after
+            found = [text[s.start:s.end] for s in pd.find_spans(text) if s.kind == "iban"]
+            assert found == [account] + [accounts[0]] * (after[1:] == accounts[0]), text
+    assert not [s for s in pd.find_spans("XX00BE68539007547034 BIC") if s.kind == "iban"]
+
+
 def test_long_runs_take_linear_time():
-    for text in ("7" * 300_000, "a" * 300_000 + "@", "1." * 100_000, "+1" + " " * 300_000, "A-" * 150_000, "a@" * 100_000):
+    for text in ("7" * 300_000, "a" * 300_000 + "@", "1." * 100_000, "+1" + " " * 300_000, "A-" * 150_000, "a@" * 100_000, "AB12 " * 60_000, "AB12" * 75_000):
         pd.find_spans(text)
 
 

@@ -47,11 +47,37 @@ def _is_card(text: str) -> bool:
     return len(text) < 40 and 14 <= len(digits := _digits(text)) <= 19 and passes_luhn(digits)
 
 
+#: Characters of an account number by the country it begins with.
+ACCOUNT_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI BL CF CG CM DJ FR GA GF GP GQ GR IT KM MC MF MG MQ MR NC PF PM RE SM TD TF WF YT",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+
+
 def _is_account(text: str) -> bool:
     account = text.replace(" ", "")
     return 15 <= len(account) <= 34 and passes_mod97(account)
 
 
+def _accounts(pattern: re.Pattern, text: str) -> Iterator[tuple[int, int]]:
+    """Places of account numbers. One ends where its country's numbers do, whatever words or numbers follow."""
+    found = pattern.search(text)
+    while found:
+        start, end = found.span()
+        taken = start + 4
+        places = [at + 1 for at in range(start, end) if text[at] != " "]
+        length = ACCOUNT_LENGTHS.get(text[start:start + 2], len(places))
+        for at in (*places[length - 1:length], end):
+            if (at == end or text[at] == " ") and _is_account(text[start:at]):
+                yield start, at
+                taken = at
+                break
+        found = pattern.search(text, taken)
+
+
 class Rule(NamedTuple):
     """A kind of personal data. ``words`` near a span raise its score, ``against`` lower it."""
 
@@ -113,9 +139,11 @@ def find_spans(text: str | None) -> list[Span]:
         return []
     spans = [Span("email", start, end, 0.9) for start, end in _emails(text)]
     for kind, rule in RULES.items():
-        for match in rule.pattern.finditer(text):
-            if rule.valid(match[0]) and (score := _score(text, *match.span(), rule)) >= LEAST_SCORE:
-                spans.append(Span(kind, *match.span(), score))
+        places = (_accounts(rule.pattern, text) if kind == "iban" else
+                  (match.span() for match in rule.pattern.finditer(text) if rule.valid(match[0])))
+        for start, end in places:
+            if (score := _score(text, start, end, rule)) >= LEAST_SCORE:
+                spans.append(Span(kind, start, end, score))
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
