@@ -31,6 +31,26 @@ def test_items_in_documents(spark, odd_documents):
     assert ct.find_leaks(rows, benchmark.limit(0)).count() == 0
 
 
+def test_near_copy_of_an_item_that_fills_a_third(spark, monkeypatch):
+    repeated = [f"w{k}" for k in range(59)]
+    items = [(i, " ".join(repeated if i < 67 else [f"i{i}x{k}" for k in range(40)])) for i in range(200)]
+    near = " ".join([*repeated[:29], "changed", *repeated[30:]])
+    rows = spark.createDataFrame([(1, near), (2, items[150][1])], "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.similarity for r in ct.find_leaks(rows, benchmark).collect()}
+    assert found.keys() == {*((1, i) for i in range(67)), (2, 150)}
+    assert all(abs(found[1, i] - 50 / 60) < 1e-9 for i in range(67))
+    # Similarities are the same in several passes.
+    monkeypatch.setattr(ct, "PASS_CHARACTERS", 15_000)
+    assert {(r.doc_id, r.item_id): r.similarity for r in ct.find_leaks(rows, benchmark).collect()} == found
+
+
+def test_shared_shingles_count_over_the_whole_benchmark(spark):
+    texts = ["a b c d e f", "A b c d e  f", "a b c d e g", "too short", None, "p q r s t"]
+    got = ct.shingle_frequencies(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert (got.texts, got.count.tolist()) == (3, [2])
+
+
 def test_tables_hold_all_prints_within_the_radius():
     rng = np.random.default_rng(1)
     index = ct.ItemIndex([(0, prose(4, 40))], 75)

@@ -12,6 +12,8 @@ Items are few against documents, so their windows go to every task and the docum
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -57,10 +59,45 @@ def _fingerprints(codes: np.ndarray, step: int, stride: int) -> np.ndarray:
     return np.packbits(votes > step, axis=1).view(np.uint64).ravel()
 
 
+def _shingle_set(codes: np.ndarray, width: int) -> np.ndarray:
+    none = np.zeros(0, np.int64)
+    return np.unique(shingles(Words(codes, np.array([0, len(codes)]), none, none, none), width)[0])
+
+
+class Frequencies(NamedTuple):
+    """In how many different item texts a shingle occurs; those not listed occur in one or none."""
+
+    texts: int = 1
+    shingle: np.ndarray = np.zeros(0, np.uint64)  # sorted
+    count: np.ndarray = np.zeros(0, np.int64)
+
+
+def shingle_frequencies(items: DataFrame, width: int = WIDTH) -> Frequencies:
+    """Frequencies over the column ``text`` of a whole benchmark, in which repeated texts count once."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, bounds in text_chunks(batch.column(0)):
+                words = hash_words(data, bounds)
+                codes = [words.code[a:b] for a, b in zip(words.first[:-1], words.first[1:]) if b - a >= width]
+                # The NULL after the shingles of a text counts the texts.
+                sets = [[*_shingle_set(code, width).view(np.int64).tolist(), None] for code in codes]
+                yield pa.record_batch([pa.array([blake2b(code.tobytes(), digest_size=16).digest() for code in codes], pa.binary()),
+                                       pa.array(sets, pa.list_(pa.int64()))], names=["words", "shingles"])
+
+    counts = (items.select("text").mapInArrow(cut, "words binary, shingles array<long>").dropDuplicates(["words"])
+              .select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+              .where("shingle is null or n > 1").toArrow())
+    shared = counts.filter(counts["shingle"].is_valid())
+    shingle = shared["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(shingle)
+    return Frequencies(sum(counts.filter(counts["shingle"].is_null())["n"].to_pylist()), shingle[order], shared["n"].to_numpy()[order])
+
+
 class ItemIndex:
-    """The windows of all items by step, and the weighted shingles of each item."""
+    """The windows of all items by step, and the shingles of each item, weighted by their frequencies."""
 
-    def __init__(self, items: list[tuple[object, str]], percent: int, width: int = WIDTH):
+    def __init__(self, items: list[tuple[object, str]], percent: int, width: int = WIDTH, frequencies: Frequencies = Frequencies()):
         self.percent, self.width = percent, width
         self.ids, self.sizes, self.sets = [], [], []
         windows: dict[int, list[tuple[np.ndarray, int]]] = {}
@@ -73,11 +110,10 @@ class ItemIndex:
             windows.setdefault(step, []).append((_fingerprints(words.code, step, 1), len(self.ids)))
             self.ids.append(item)
             self.sizes.append(len(words.code))
-            self.sets.append(np.unique(shingles(words, width)[0]))
-        # A shingle that many items share says less about any of them.
-        known, count = np.unique(np.concatenate(self.sets or [np.zeros(0, np.uint64)]), return_counts=True)
-        self.known, self.weights = known, np.log1p(len(self.ids) / count)
-        self.rare = float(np.log1p(len(self.ids)))
+            self.sets.append(_shingle_set(words.code, width))
+        # A shingle that many different items share says less about any of them.
+        self.known, self.weights = frequencies.shingle, np.log1p(frequencies.texts / frequencies.count)
+        self.rare = float(np.log1p(frequencies.texts))
         self.tables = {step: self._tables(found) for step, found in windows.items()}
 
     @staticmethod
@@ -105,13 +141,14 @@ class ItemIndex:
         return tuple(np.concatenate(x) for x in zip(*pairs))
 
     def _weight(self, hashes: np.ndarray) -> float:
+        if not len(self.known):
+            return self.rare * len(hashes)
         at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
         return float(np.where(self.known[at] == hashes, self.weights[at], self.rare).sum())
 
     def similarity(self, item: int, codes: np.ndarray) -> float:
         """Weighted Jaccard similarity of the shingle sets of an item and of a run of words."""
-        none = np.zeros(0, np.int64)
-        other = np.unique(shingles(Words(codes, np.array([0, len(codes)]), none, none, none), self.width)[0])
+        other = _shingle_set(codes, self.width)
         both = self._weight(np.intersect1d(self.sets[item], other, assume_unique=True))
         return both / (self._weight(self.sets[item]) + self._weight(other) - both)
 
@@ -139,7 +176,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
 
     A document holds an item if a run of words as long as the item has a weighted Jaccard similarity of at
     least ``percent`` hundredths with it, over sets of five-word shingles (words as in
-    :mod:`worklens.llm.hashing`). Items with fewer than five words, empty or NULL are not searched for;
+    :mod:`worklens.llm.hashing`). A shingle weighs less the more different texts of the benchmark hold it;
+    items that repeat a text count once, and the shingles that texts share go to every task. Items with fewer than five words, empty or NULL are not searched for;
     empty and NULL documents hold none. Repeated rows are each reported; other columns are ignored. A
     benchmark beyond :data:`PASS_CHARACTERS` is searched for in several passes.
     """
@@ -149,14 +187,15 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     ident, item_type = rows.schema["id"].dataType.simpleString(), items.schema["item"].dataType.simpleString()
     schema = f"id {ident}, item_id {item_type}, similarity double, first_word long"
     found = documents.sparkSession.createDataFrame([], schema)
+    frequencies = shingle_frequencies(items) if passes else Frequencies()
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k)
-        found = found.union(rows.mapInArrow(_searcher(part, percent), schema))
+        found = found.union(rows.mapInArrow(_searcher(part, percent, frequencies), schema))
     return found.withColumnRenamed("id", id_col)
 
 
-def _searcher(items: DataFrame, percent: int):
-    index = ItemIndex([tuple(row) for row in items.collect()], percent)
+def _searcher(items: DataFrame, percent: int, frequencies: Frequencies):
+    index = ItemIndex([tuple(row) for row in items.collect()], percent, frequencies=frequencies)
     shared = items.sparkSession.sparkContext.broadcast(index)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
