@@ -39,3 +39,13 @@ def test_held_out_text_is_predicted_better(spark):
     scored = class_model.score_texts(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") % 10 == 0).where("held_out")
     base, score, tokens = scored.agg(F.sum("base_score"), F.sum("score"), F.sum("n_tokens")).first()
     assert (score - base) / tokens > 0.2
+
+
+def test_words_of_one_ending_are_clustered_by_themselves(spark):
+    rng = random.Random(8)
+    # Two made-up languages whose words all end alike, and one word so common that all others have a tiny share.
+    halves = [[f"{half}{k}tion" for k in range(1_000)] for half in "ab"]
+    texts = [(i, " ".join(rng.choices(halves[i // 10 % 2], k=60))) for i in range(1_000)] + [(1_001, "the " * 2_000_000)]
+    scored = class_model.score_texts(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") % 10 == 0).where("held_out")
+    base, score, tokens = scored.agg(F.sum("base_score"), F.sum("score"), F.sum("n_tokens")).first()
+    assert (score - base) / tokens > 1.7

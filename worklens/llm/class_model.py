@@ -4,16 +4,19 @@ Every word belongs to one class. A text's probability is the product of the tran
 class and of each word's share in its class. Exchange clustering finds the classes: each round moves the
 words to the classes in which their neighbours make them most probable, under the transitions of the
 round before, and only half of the words may move at a time so that neighbours do not swap back and forth.
+Rounds go on until the likelihood of the training texts no longer rises.
 
-Words are 64-bit hashes (see :mod:`worklens.llm.hashing`). What goes to every task is bounded by shares
-of the corpus: words of at least :data:`COMMON_SHARE` of all tokens number at most its inverse, and the
-same holds for :data:`OWN_SHARE`. Rarer words are moved between classes together with those of the same
-ending, and their counts reach the documents through a join.
+Words are 64-bit hashes (see :mod:`worklens.llm.hashing`). Every word that occurs :data:`OWN_COUNT` times is
+clustered by itself; rarer words change class with those of the same ending, and their counts reach the
+documents through a join. Neighbours are counted once, in a table dealt over the tasks by word, and each task
+chooses the classes of its words. Every task knows the clustered words: 16 bytes for each while texts are read, and one
+byte, its class, in each round.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -25,9 +28,13 @@ from pyspark.sql import functions as F
 from worklens.llm.hashing import Words, hash_words, mix, text_chunks
 from worklens.sources.store import save_table
 
-#: Share of all tokens from which a word is clustered by itself, and from which its count is sent to every task.
-OWN_SHARE, COMMON_SHARE = 2e-5, 1e-6
-ENDINGS, CLASSES, ROUNDS = 4096, 64, 10
+#: Occurrences from which a word is clustered by itself.
+OWN_COUNT = 10
+ENDINGS, CLASSES = 4096, 64
+#: Clustering ends when two rounds, one for each half of the words, raise the log10 likelihood of a token by less.
+TOLERANCE = 1e-3
+#: Neighbours counted in one row of their table, about, and tokens that a task holds before it passes their pairs on.
+ROW_PAIRS, HELD_TOKENS = 200_000, 4_000_000
 #: Added to every count, also to that of one unseen word per class.
 SMOOTHING = 0.1
 #: Distinct words that a task counts before it passes them on.
@@ -86,15 +93,14 @@ def count_words(documents: DataFrame) -> DataFrame:
 class Vocabulary(NamedTuple):
     """Counts that every task knows. Units are words or endings that change class as one."""
 
-    word: np.ndarray    # common words, sorted
+    word: np.ndarray    # clustered words, sorted; the unit of each is ENDINGS plus its place
     count: np.ndarray   # their training counts
-    unit: np.ndarray    # their units
     units: int          # number of units; the last is the end of a text
     tokens: int         # training tokens
     distinct: int       # distinct training tokens
 
     def find(self, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places among the common words, and whether each word is one."""
+        """Places among the clustered words, and whether each word is one."""
         if not len(self.word):
             return np.zeros(len(code), np.int64), np.zeros(len(code), bool)
         at = np.minimum(np.searchsorted(self.word, code), len(self.word) - 1)
@@ -105,20 +111,19 @@ def _vocabulary(counts: DataFrame) -> tuple[Vocabulary, np.ndarray, np.ndarray]:
     """The vocabulary, and per unit its tokens and distinct words in training."""
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     end = F.col("ending") == -1
-    common = counts.where((F.col("n") >= COMMON_SHARE * tokens) & ~end).toPandas().to_numpy(np.int64).reshape(-1, 3)
-    common = common[np.argsort(np.ascontiguousarray(common[:, 0]).view(np.uint64))]
-    own = common[:, 2] >= OWN_SHARE * tokens
-    unit = np.where(own, ENDINGS + np.cumsum(own) - 1, common[:, 1])
-    units = ENDINGS + int(own.sum()) + 1
+    common = counts.where((F.col("n") >= OWN_COUNT) & ~end).select("word", "n").toArrow()
+    word, count = common["word"].to_numpy().view(np.uint64), common["n"].to_numpy()
+    order = np.argsort(word)
+    word, count = word[order], count[order]
+    units = ENDINGS + len(word) + 1
     size, kinds = np.zeros(units), np.zeros(units)
-    rare = counts.where((F.col("n") < OWN_SHARE * tokens) & ~end).groupBy("ending").agg(F.sum("n"), F.count(F.lit(1)))
+    rare = counts.where((F.col("n") < OWN_COUNT) & ~end).groupBy("ending").agg(F.sum("n"), F.count(F.lit(1)))
     for ending, n, k in rare.collect():
         size[ending], kinds[ending] = n, k
-    size[unit[own]], kinds[unit[own]] = common[own, 2], 1
+    size[ENDINGS:-1], kinds[ENDINGS:-1] = count, 1
     size[-1] = sum(row[0] for row in counts.where(end).select("n").collect())
     kinds[-1] = float(size[-1] > 0)
-    word = np.ascontiguousarray(common[:, 0]).view(np.uint64)
-    return Vocabulary(word, common[:, 2].copy(), unit, units, int(tokens), int(distinct)), size, kinds
+    return Vocabulary(word, count, units, int(tokens), int(distinct)), size, kinds
 
 
 def _log_count(n: np.ndarray | Column):
@@ -126,7 +131,7 @@ def _log_count(n: np.ndarray | Column):
 
 
 def _as_units(documents: DataFrame, shared: Broadcast) -> DataFrame:
-    """Texts as units (16 or 32 bits each), with what common words add to the score, and the other words."""
+    """Texts as units of 32 bits, with what clustered words add to the score, and the other words."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared.value
@@ -134,7 +139,7 @@ def _as_units(documents: DataFrame, shared: Broadcast) -> DataFrame:
             for first, data, bounds in text_chunks(batch.column(2)):
                 words = hash_words(data, bounds)
                 at, common = vocabulary.find(words.code)
-                units = np.where(common, vocabulary.unit[at] if len(vocabulary.word) else 0, _endings(words)).astype("<u4")
+                units = np.where(common, ENDINGS + at, _endings(words)).astype("<u4")
                 logs = np.where(common, _log_count(vocabulary.count[at]) if len(vocabulary.word) else 0, 0.0)
                 cuts = words.first
                 sums = np.concatenate([[0], np.cumsum(logs)])
@@ -154,68 +159,122 @@ def _as_units(documents: DataFrame, shared: Broadcast) -> DataFrame:
                                          "common_log double, units binary, others array<long>")
 
 
-def _neighbour_counts(texts: DataFrame, classes: Broadcast, units: int) -> DataFrame:
-    """``unit, place, n``: how often each class comes before a unit, and after it from place ``CLASSES`` on."""
+def _neighbours(texts: DataFrame, units: int, tokens: int) -> DataFrame:
+    """``part, unit, other, n``: how often units stand next to each other in texts; all rows of a unit are in one part.
+
+    The last three are arrays of 32-bit numbers. ``other`` is twice the neighbour, plus one if it follows.
+    """
+    parts = 2 * tokens // ROW_PAIRS + 1
+
+    def row(part: int, key: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        columns = (key >> np.uint64(32), key & np.uint64(0xFFFFFFFF), n)
+        return pa.record_batch([pa.array([part], pa.int64()), *(pa.array([c.astype("<u4").tobytes()], pa.binary()) for c in columns)],
+                               names=["part", "unit", "other", "n"])
+
+    def pairs(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        pair, n = np.unique(np.concatenate(held), return_counts=True)
+        left, right = pair >> np.uint64(32), pair & np.uint64(0xFFFFFFFF)
+        key = np.concatenate([left << np.uint64(32) | right << np.uint64(1) | np.uint64(1), right << np.uint64(32) | left << np.uint64(1)])
+        part = (mix(key >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+        order = np.lexsort((key, part))
+        key, part, n = key[order], part[order], np.concatenate([n, n])[order]
+        cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            yield row(part[a], key[a:b], n[a:b])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of, total = classes.value, None
+        held, size, ends = [], 0, np.array([units - 1], "<u4").tobytes()
         for batch in batches:
-            total = np.zeros(units * 2 * CLASSES, np.int64) if total is None else total
             for at in range(0, len(batch), 500):
-                ends = np.array([units - 1], "<u4").tobytes()
-                packed = ends + ends.join(batch.column(0).slice(at, 500).to_pylist()) + ends
-                unit = np.frombuffer(packed, "<u4").astype(np.int64)
-                kind = of[unit]
-                row = unit * (2 * CLASSES)
-                total += np.bincount(np.concatenate([row[1:] + kind[:-1], row[:-1] + CLASSES + kind[1:]]), minlength=len(total))
-        if total is not None:
-            rows = total.reshape(units, -1)
-            seen = np.flatnonzero(rows.any(axis=1))
-            for part in np.array_split(seen, len(seen) // 5000 + 1):
-                unit, place = np.nonzero(rows[part])
-                yield pa.record_batch([part[unit].astype(np.int32), place.astype(np.int16), rows[part][unit, place]], names=["unit", "place", "n"])
-
-    return (texts.select("units").mapInArrow(count, "unit int, place short, n long")
-            .groupBy("unit", "place").agg(F.sum("n").alias("n")))
-
-
-def _counts_matrix(texts: DataFrame, of: np.ndarray) -> np.ndarray:
-    """Neighbouring classes of every unit; at most ``1 / OWN_SHARE + ENDINGS + 1`` rows of ``2 * CLASSES``."""
-    shared = texts.sparkSession.sparkContext.broadcast(of)
-    counts = _neighbour_counts(texts, shared, len(of)).toArrow()
-    matrix = np.zeros((len(of), 2 * CLASSES), np.float32)
-    for part in counts.to_batches():
-        matrix[part["unit"].to_numpy(), part["place"].to_numpy()] = part["n"].to_numpy()
-    shared.unpersist()
-    return matrix
-
-
-def _transitions(matrix: np.ndarray, of: np.ndarray) -> np.ndarray:
-    """Smoothed log10 probability of each class (column) after each class (row)."""
-    follow = np.stack([matrix[of == k, CLASSES:].sum(axis=0, dtype=float) for k in range(CLASSES)])
-    follow += SMOOTHING
-    return np.log10(follow / follow.sum(axis=1, keepdims=True))
-
-
-def exchange_classes(texts: DataFrame, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Class of every unit, and the log10 transitions between classes, for the units of training texts.
+                unit = np.frombuffer(ends + ends.join(batch.column(0).slice(at, 500).to_pylist()) + ends, "<u4").astype(np.uint64)
+                held.append(unit[:-1] << np.uint64(32) | unit[1:])
+                size += len(unit)
+                if size > HELD_TOKENS:
+                    yield from pairs(held)
+                    held, size = [], 0
+        if held:
+            yield from pairs(held)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (values for batch in batches for values in zip(*(column.to_pylist() for column in batch.columns)))
+        for part, same in groupby(rows, key=lambda values: values[0]):
+            unit, other, n = (np.frombuffer(b"".join(column), "<u4") for column in list(zip(*same))[1:])
+            key, group = np.unique(unit.astype(np.uint64) << np.uint64(32) | other, return_inverse=True)
+            yield row(part, key, np.bincount(group, n))
+
+    schema = "part long, unit binary, other binary, n binary"
+    return (texts.select("units").mapInArrow(count, schema).repartition("part").sortWithinPartitions("part")
+            .mapInArrow(merge, schema))
+
+
+def _arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    for batch in batches:
+        for k in range(len(batch)):
+            yield tuple(np.frombuffer(batch[name][k].as_buffer(), "<u4") for name in ("unit", "other", "n"))
+
+
+def _class_pairs(neighbours: DataFrame, shared: Broadcast) -> np.ndarray:
+    """How often each class (column) follows each class (row)."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of, total = shared.value, np.zeros(CLASSES * CLASSES)
+        for unit, other, n in _arrays(batches):
+            after = (other & 1) == 1
+            total += np.bincount(of[unit[after]].astype(np.int64) * CLASSES + of[other[after] >> 1], n[after], CLASSES * CLASSES)
+        yield pa.record_batch([np.arange(CLASSES * CLASSES), total.astype(np.int64)], names=["place", "n"])
+
+    table = np.zeros(CLASSES * CLASSES)
+    for place, n in neighbours.mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n")).collect():
+        table[place] = n
+    return table.reshape(CLASSES, CLASSES)
+
+
+def _moves(neighbours: DataFrame, shared: Broadcast, logs: np.ndarray, mass: np.ndarray, half: int) -> tuple[np.ndarray, np.ndarray]:
+    """Units of one half that fit another class better, and these classes."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of = shared.value
+        for unit, other, n in _arrays(batches):
+            moving = (mix(unit.astype(np.uint64)) >> np.uint64(63) == half) & (unit != len(of) - 1)
+            own, row = np.unique(unit[moving], return_inverse=True)
+            other = other[moving]
+            place = row * (2 * CLASSES) + (other & 1) * CLASSES + of[other >> 1]
+            matrix = np.bincount(place, n[moving], len(own) * 2 * CLASSES).reshape(-1, 2 * CLASSES)
+            before, after = matrix[:, :CLASSES], matrix[:, CLASSES:]
+            gain = after @ logs.T + before @ logs - after.sum(axis=1, keepdims=True) * np.log10(mass)
+            gain[:, 0] = -np.inf
+            best = gain.argmax(axis=1)
+            moved = best != of[own]
+            yield pa.record_batch([own[moved].astype(np.int64), best[moved].astype(np.int16)], names=["unit", "class"])
+
+    moves = neighbours.mapInArrow(choose, "unit long, class short").toArrow()
+    return moves["unit"].to_numpy(), moves["class"].to_numpy()
+
+
+def exchange_classes(neighbours: DataFrame, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Class of every unit, and the log10 transitions between classes, at the best likelihood seen.
 
     Units begin in classes by their order of size. The last unit, the end of a text, keeps class 0 to itself.
     """
-    of = np.zeros(len(size), np.int64)
+    of = np.zeros(len(size), np.uint8)
     of[np.argsort(-size[:-1], kind="stable")] = 1 + np.arange(len(size) - 1) % (CLASSES - 1)
-    half = mix(np.arange(len(size), dtype=np.uint64)) & np.uint64(1)
-    for k in range(ROUNDS):
-        matrix = _counts_matrix(texts, of)
-        logs = _transitions(matrix, of)
+    reached: list[float] = []
+    while True:
+        shared = neighbours.sparkSession.sparkContext.broadcast(of)
+        follow = _class_pairs(neighbours, shared)
+        logs = np.log10((follow + SMOOTHING) / (follow + SMOOTHING).sum(axis=1, keepdims=True))
         mass = np.bincount(of, size, CLASSES) + SMOOTHING
-        gain = matrix[:, CLASSES:] @ logs.T + matrix[:, :CLASSES] @ logs - size[:, None] * np.log10(mass)
-        gain[:, 0] = -np.inf
-        best = gain.argmax(axis=1)
-        move = (half == k % 2) & (size > 0) & (best != of)
-        move[-1] = False
-        of = np.where(move, best, of)
-    return of, _transitions(_counts_matrix(texts, of), of)
+        likelihood = float((follow * logs).sum() - (size * np.log10(mass)[of]).sum()) / max(1.0, size.sum())
+        if not reached or likelihood > reached[-1]:
+            best = of, logs
+        reached.append(max([likelihood, *reached[-1:]]))
+        if len(reached) > 2 and reached[-1] - reached[-3] < TOLERANCE:
+            shared.unpersist()
+            return best
+        unit, kind = _moves(neighbours, shared, logs, mass, len(reached) % 2)
+        shared.unpersist()
+        of = of.copy()
+        of[unit] = kind
 
 
 def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -232,7 +291,8 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
     counts = save_table(count_words(rows.where(~F.col("held_out"))), "word-counts")
     vocabulary, size, kinds = _vocabulary(counts)
     texts = save_table(_as_units(rows, context.broadcast(vocabulary)).withColumn("row", F.monotonically_increasing_id()), "unit-texts")
-    of, transitions = exchange_classes(texts.where(~F.col("held_out")), size)
+    neighbours = save_table(_neighbours(texts.where(~F.col("held_out")), vocabulary.units, vocabulary.tokens), "neighbours")
+    of, transitions = exchange_classes(neighbours, size)
     # A class shares its probability among its words and one unseen word.
     spread = np.log10(np.bincount(of, size, CLASSES) + SMOOTHING * (np.bincount(of, kinds, CLASSES) + 1))
     shared = context.broadcast((of, transitions, spread))
