@@ -1,7 +1,7 @@
 """The corpus operators applied to whole tables of a folder: each function takes ``(spark, root)``.
 
-``root`` holds ``documents`` (doc_id, text, lang), ``benchmark`` (item_id, text) and ``conversations``
-(conv_id, turn, role, text) as ``<name>.parquet``. Tokenizer files come from the folder that the
+``root`` holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality), ``benchmark`` (item_id, text) and
+``conversations`` (conv_id, turn, role, text) as ``<name>.parquet``. Tokenizer files come from the folder that the
 environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklens.llm import byte_pairs, class_model, contamination, fertility, licences, near_duplicates
-from worklens.llm import personal_data, reply_trees, token_files, wordpieces
+from worklens.llm import personal_data, quality_model, reply_trees, token_files, wordpieces
+
+#: Least score of a text that is predicted to be good.
+GOOD_SCORE = 0.7
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -88,3 +91,11 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def token_file_index(spark: SparkSession, root: str) -> DataFrame:
     """Writes all documents as token files and lists each document's place and checksum, read from the files."""
     return token_files.read_token_files(token_files.write_token_files(_table(spark, root, "documents")))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each document is a good text; labels of a quarter of the documents are held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    trusted = _table(spark, root, "labels").where((F.col("quality") == 1) & ~held_out)
+    scores = quality_model.score_quality(_table(spark, root, "documents"), trusted, held_out)
+    return scores.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
