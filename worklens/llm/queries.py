@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklens.llm import byte_pairs, class_model, contamination, fertility, licences, near_duplicates
-from worklens.llm import personal_data, quality_model, reply_trees, token_files, wordpieces
+from worklens.llm import personal_data, quality_model, reply_trees, token_alignment, token_files, wordpieces
 
 #: Least score of a text that is predicted to be good.
 GOOD_SCORE = 0.7
@@ -99,3 +99,8 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     trusted = _table(spark, root, "labels").where((F.col("quality") == 1) & ~held_out)
     scores = quality_model.score_quality(_table(spark, root, "documents"), trusted, held_out)
     return scores.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def token_alignment_digests(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers align in each document, and how common its pairs of tokens are."""
+    return token_alignment.align_tokens(_table(spark, root, "documents")).documents().withColumnRenamed("groups", "groups_sha256")
