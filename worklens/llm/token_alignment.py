@@ -22,24 +22,27 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worklens.sources.store import save_table
 
 #: A block ends after so many different units or units in all.
-BLOCK_UNITS, BLOCK_PLACES = 250_000, 2_500_000
-#: Characters and documents aligned at a time.
-_CHUNK, _ROWS = 1_000_000, 1000
-_split = re.compile(r"(?<=\S)(?= )").split
+BLOCK_UNITS, BLOCK_PLACES = 100_000, 1_000_000
+#: Characters and documents aligned at a time, and units encoded as one text.
+_CHUNK, _ROWS, _TOGETHER = 1_000_000, 500, 500
+_split, _mixed_space = re.compile(r"(?<=\S)(?= )").split, re.compile(r"\s |\0").search
 
 
 def _joined(arrays: list[np.ndarray], dtype=np.int64) -> np.ndarray:
     return np.concatenate(arrays).astype(dtype, copy=False) if arrays else np.zeros(0, dtype)
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) != 0]
+
+
 def _spread(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The positions ``first[i]`` up to ``first[i] + sizes[i]`` of every ``i``, one after another."""
     return np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
@@ -75,12 +78,20 @@ class TokenizerPair:
 
     def units(self, text: str) -> list[str]:
         """A space and the text, cut where white space begins with a space."""
-        return (_split(" " + text) if self.splits else [" " + text]) if text else []
+        whole = " " + text
+        if not text or not self.splits:
+            return [whole] if text else []
+        return _split(whole) if _mixed_space(whole) else whole.replace(" ", "\0 ").split("\0")[1:]
 
-    def encode(self, units: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of A and of B for units that begin with a space; B adds that space by itself."""
-        a = [e.ids for e in self.a.encode_batch_fast(units, add_special_tokens=False)]
-        return a, [ids or [self.space] for ids in self.b.encode([u[1:] for u in units], num_threads=1)]
+    def encode(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of A and of B for a text of units that begin with a space; B adds the first one by itself."""
+        text = "".join(units)
+        a = self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return np.array(a, np.int64), np.array(self.b.encode(text[1:]) or [self.space], np.int64)
+
+    def returns(self, text: bytes, a: np.ndarray, b: np.ndarray) -> bool:
+        """Whether both tokenizers give the text back."""
+        return text == b"".join([self.a_bytes[i] for i in a.tolist()]) == b"".join([self.b_bytes[i] for i in b.tolist()])
 
 
 class _Block:
@@ -89,7 +100,8 @@ class _Block:
     def __init__(self, pair: TokenizerPair, keep_groups: bool):
         self.pair, self.keep_groups = pair, keep_groups
         self.number: dict[str, int] = {}
-        self.texts: list[str | None] = []
+        self.texts: list[str] = []
+        self.unsound: set[int] = set()
         self.counts, self.links, self.places, self.irregular = [], [], [], []
         self.first = np.zeros(1, np.int64)
         self.regular = np.zeros(len(pair.same), np.int64)
@@ -97,14 +109,24 @@ class _Block:
         self.ids, self.groups, self.sums = [], [], []
 
     def _learn(self, units: list[str]) -> None:
-        """Aligns new units. A unit that a tokenizer does not give back has no text and no links."""
+        """Aligns new units. One that a tokenizer does not give back is unsound, and so are texts with it."""
         pair = self.pair
-        a, b = pair.encode(units)
+        # White space at the end of a unit would join that of the next one.
+        units.sort(key=lambda u: u[-1].isspace())
+        joint = sum(not u[-1].isspace() for u in units) if pair.splits else 0
+        waiting = [(at, min(at + _TOGETHER, joint)) for at in range(0, joint, _TOGETHER)] + [(k, k + 1) for k in range(joint, len(units))]
         raw = [u.encode() for u in units]
-        sound = np.array([r == b"".join([pair.a_bytes[i] for i in x]) == b"".join([pair.b_bytes[i] for i in y])
-                          for r, x, y in zip(raw, a, b)], bool)
+        found, sound = {}, np.ones(len(units), bool)
+        for begin, end in waiting:
+            own = pair.encode(units[begin:end])
+            if pair.returns(b"".join(raw[begin:end]), *own):
+                found[begin] = own
+            elif end - begin > 1:
+                waiting += [(k, k + 1) for k in range(begin, end)]
+            else:
+                sound[begin] = False
         kept = np.flatnonzero(sound)
-        ids_a, ids_b = (np.fromiter(chain.from_iterable(side[k] for k in kept), np.int64) for side in (a, b))
+        ids_a, ids_b = (_joined([found[begin][side] for begin in sorted(found)]) for side in (0, 1))
         ends_a, ends_b = np.cumsum(pair.a_size[ids_a]), np.cumsum(pair.b_size[ids_b])
         cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
         n_a, n_b = (np.diff(np.searchsorted(ends, cuts, side="right"), prepend=0) for ends in (ends_a, ends_b))
@@ -117,7 +139,8 @@ class _Block:
         groups = [f"{named_a[i]}|{named_b[j]}" if n == m == 1 else f"{','.join(named_a[i:i + n])}|{','.join(named_b[j:j + m])}"
                   for i, n, j, m in zip(first_a.tolist(), n_a.tolist(), first_b.tolist(), n_b.tolist())]
         at = np.concatenate([[0], np.cumsum(counts[:, 2])]).tolist()
-        self.texts += [";".join(groups[i:j]) if ok else None for i, j, ok in zip(at[:-1], at[1:], sound.tolist())]
+        self.texts += [";".join(groups[i:j]) for i, j in zip(at[:-1], at[1:])]
+        self.unsound.update((np.flatnonzero(~sound) + len(self.number)).tolist())
         self.number.update(zip(units, range(len(self.number), len(self.number) + len(units))))
         self.counts.append(counts)
         self.links.append(links)
@@ -129,9 +152,9 @@ class _Block:
         if new := list(set().union(*split) - self.number.keys()):
             self._learn(new)
         own = [list(map(self.number.__getitem__, units)) for units in split]
-        spelled = [[self.texts[k] for k in units] for units in own]
-        own = [units if None not in parts else [] for units, parts in zip(own, spelled)]
-        groups = [";".join(parts) if units else "" for units, parts in zip(own, spelled)]
+        if self.unsound:
+            own = [[] if not self.unsound.isdisjoint(units) else units for units in own]
+        groups = [";".join(map(self.texts.__getitem__, units)) for units in own]
         self.groups += groups if self.keep_groups else [g and hashlib.sha256(g.encode()).hexdigest() for g in groups]
         self.ids.append(ids)
         sizes = np.array([len(units) for units in own])
@@ -144,11 +167,11 @@ class _Block:
             self.sums.append(np.zeros((len(texts), 4), np.int64))
             return
         self.sums.append(np.column_stack([np.bincount(document, c, len(texts)) for c in self.counts[0][places].T]).astype(np.int64))
-        held = np.unique(document * len(self.number) + places)
+        held = _distinct(document * len(self.number) + places)
         document, unit = np.divmod(held, len(self.number))
         sizes = self.first[unit + 1] - self.first[unit]
         every = len(self.pair.a_bytes) * len(self.pair.b_bytes)
-        links = np.unique(np.repeat(document, sizes) * every + self.links[0][_spread(self.first[unit], sizes)]) % every
+        links = _distinct(np.repeat(document, sizes) * every + self.links[0][_spread(self.first[unit], sizes)]) % every
         a, b = np.divmod(links, len(self.pair.b_bytes))
         regular = self.pair.same[a] == b
         self.regular += np.bincount(a[regular], minlength=len(self.regular))
@@ -179,7 +202,7 @@ class _Block:
         links = np.where(self.pair.same[a] == b, -1 - a, np.searchsorted(pairs, links))
         ids = pa.concat_arrays(self.ids)
         columns = {
-            "block": pa.array([uuid.uuid4().hex]), "regular": pa.array([self.regular.astype(np.float64)]), "pairs": pa.array([pairs]),
+            "block": pa.array([uuid.uuid4().hex]), "regular": pa.array([self.regular]), "pairs": pa.array([pairs]),
             "n": pa.array([n]), "ids": pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
             "groups": pa.array([self.groups], pa.list_(pa.string())), "sums": pa.array([np.concatenate(self.sums).ravel()]),
             "sizes": pa.array([np.array(self.sizes, np.int32)]), "places": pa.array([_joined(self.places, np.int32)]),
@@ -202,9 +225,10 @@ class Alignment:
 
     def __init__(self, blocks: DataFrame, pair: TokenizerPair):
         self.blocks, self.pair = blocks, pair
-        # A sum of vectors as long as A's vocabulary; none without documents.
-        total = blocks.agg(vector_to_array(Summarizer.sum(array_to_vector("regular")))).first()[0] if not blocks.isEmpty() else None
-        self.regular = np.zeros(len(pair.same), np.int64) if total is None else np.array(total).astype(np.int64)
+        # The blocks' vectors add up to one as long as A's vocabulary.
+        total = (blocks.select(F.posexplode("regular").alias("a", "n")).where("n > 0").groupBy("a").agg(F.sum("n").alias("n")).toPandas())
+        self.regular = np.zeros(len(pair.same), np.int64)
+        self.regular[total["a"].to_numpy(np.int64)] = total["n"]
         listed = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "n")).alias("at", "p"))
         self._listed = listed.select("block", "at", F.col("p.pairs").alias("pair"), F.col("p.n").alias("n"))
         self._totals = save_table(self._listed.groupBy("pair").agg(F.sum("n").alias("documents")), "token-pairs")
@@ -296,7 +320,7 @@ def align_tokens(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
             yield block.row()
 
     kind = documents.schema[id_col].dataType.simpleString()
-    blocks = rows.mapInArrow(align, f"block string, regular array<double>, pairs array<long>, n array<long>, ids array<{kind}>, "
+    blocks = rows.mapInArrow(align, f"block string, regular array<long>, pairs array<long>, n array<long>, ids array<{kind}>, "
                                     "groups array<string>, sums array<long>, sizes array<int>, places array<int>, "
                                     "unit_links array<int>, links array<int>")
     return Alignment(save_table(blocks, "token-alignment"), TokenizerPair(*files))
