@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklens.llm import byte_pairs, class_model, contamination, fertility, licences, near_duplicates
-from worklens.llm import personal_data, quality_model, reply_trees, token_alignment, token_files, wordpieces
+from worklens.llm import personal_data, quality_model, ranked_search, reply_trees, token_alignment, token_files, wordpieces
 
 #: Least score of a text that is predicted to be good.
 GOOD_SCORE = 0.7
@@ -104,3 +104,8 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def token_alignment_digests(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of two tokenizers align in each document, and how common its pairs of tokens are."""
     return token_alignment.align_tokens(_table(spark, root, "documents")).documents().withColumnRenamed("groups", "groups_sha256")
+
+
+def benchmark_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that rank highest for each benchmark item."""
+    return ranked_search.build_index(_table(spark, root, "documents")).search(_table(spark, root, "benchmark"), 50)
