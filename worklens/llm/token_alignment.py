@@ -22,6 +22,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ from worklens.sources.store import save_table
 
 #: A block ends after so many different units or units in all.
 BLOCK_UNITS, BLOCK_PLACES = 100_000, 1_000_000
-#: Characters and documents aligned at a time, and units encoded as one text.
+#: Bytes and documents aligned at a time, and units encoded as one text.
 _CHUNK, _ROWS, _TOGETHER = 1_000_000, 500, 500
 _split, _mixed_space = re.compile(r"(?<=\S)(?= )").split, re.compile(r"\s |\0").search
 
@@ -305,13 +306,11 @@ def align_tokens(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
             _loaded[key] = TokenizerPair(*shared.value)
         block = _Block(_loaded[key], keep_groups)
         for batch in batches:
-            texts, at = batch.column(1).to_pylist(), 0
-            while at < len(texts):
-                end, size = at, 0
-                while end < len(texts) and end - at < _ROWS and (end == at or size + len(texts[end] or "") <= _CHUNK):
-                    size += len(texts[end] or "")
-                    end += 1
-                block.add(batch.column(0).slice(at, end - at), texts[at:end])
+            ends, at = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy()), 0
+            while at < len(ends):
+                most = (ends[at - 1] if at else 0) + _CHUNK
+                end = max(at + 1, min(at + _ROWS, int(np.searchsorted(ends, most, side="right"))))
+                block.add(batch.column(0).slice(at, end - at), batch.column(1).slice(at, end - at).to_pylist())
                 at = end
                 if block.full():
                     yield block.row()
