@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 from worklens.sources.store import save_table
 
 #: A block ends after so many different units or units in all.
-BLOCK_UNITS, BLOCK_PLACES = 100_000, 1_000_000
+BLOCK_UNITS, BLOCK_PLACES = 25_000, 250_000
 #: Bytes and documents aligned at a time, and units encoded as one text.
-_CHUNK, _ROWS, _TOGETHER = 1_000_000, 500, 500
+_CHUNK, _ROWS, _TOGETHER = 500_000, 250, 500
 _split, _mixed_space = re.compile(r"(?<=\S)(?= )").split, re.compile(r"\s |\0").search
 
 
@@ -98,14 +98,13 @@ class TokenizerPair:
 class _Block:
     """Documents of a task with the links of their units. A link is ``a * len(B's vocabulary) + b``."""
 
-    def __init__(self, pair: TokenizerPair, keep_groups: bool):
-        self.pair, self.keep_groups = pair, keep_groups
+    def __init__(self, pair: TokenizerPair, keep_groups: bool, regular: np.ndarray):
+        self.pair, self.keep_groups, self.regular = pair, keep_groups, regular
         self.number: dict[str, int] = {}
         self.texts: list[str] = []
         self.unsound: set[int] = set()
         self.counts, self.links, self.places, self.irregular = [], [], [], []
         self.first = np.zeros(1, np.int64)
-        self.regular = np.zeros(len(pair.same), np.int64)
         self.sizes: list[int] = []
         self.ids, self.groups, self.sums = [], [], []
 
@@ -193,8 +192,11 @@ class _Block:
     def full(self) -> bool:
         return len(self.number) > BLOCK_UNITS or sum(map(len, self.places)) > BLOCK_PLACES
 
-    def row(self) -> pa.RecordBatch:
-        """The block as one row. Links are positions in ``pairs``, or ``-1 - a`` for pairs of the same bytes."""
+    def row(self, last: bool = False) -> pa.RecordBatch:
+        """The block as one row. Links are positions in ``pairs``, or ``-1 - a`` for pairs of the same bytes.
+
+        The last block of a task brings the documents that the task counted per pair of the same bytes.
+        """
         if self.irregular:
             self._merge()
         pairs, n = self.irregular[0] if self.irregular else (np.zeros(0, np.int64),) * 2
@@ -203,7 +205,7 @@ class _Block:
         links = np.where(self.pair.same[a] == b, -1 - a, np.searchsorted(pairs, links))
         ids = pa.concat_arrays(self.ids)
         columns = {
-            "block": pa.array([uuid.uuid4().hex]), "regular": pa.array([self.regular]), "pairs": pa.array([pairs]),
+            "block": pa.array([uuid.uuid4().hex]), "regular": pa.array([self.regular if last else self.regular[:0]]), "pairs": pa.array([pairs]),
             "n": pa.array([n]), "ids": pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
             "groups": pa.array([self.groups], pa.list_(pa.string())), "sums": pa.array([np.concatenate(self.sums).ravel()]),
             "sizes": pa.array([np.array(self.sizes, np.int32)]), "places": pa.array([_joined(self.places, np.int32)]),
@@ -304,19 +306,20 @@ def align_tokens(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
         if (key := hash(shared.value)) not in _loaded:
             _loaded.clear()
             _loaded[key] = TokenizerPair(*shared.value)
-        block = _Block(_loaded[key], keep_groups)
+        regular = np.zeros(len(_loaded[key].same), np.int64)
+        block = _Block(_loaded[key], keep_groups, regular)
         for batch in batches:
             ends, at = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy()), 0
             while at < len(ends):
                 most = (ends[at - 1] if at else 0) + _CHUNK
                 end = max(at + 1, min(at + _ROWS, int(np.searchsorted(ends, most, side="right"))))
-                block.add(batch.column(0).slice(at, end - at), batch.column(1).slice(at, end - at).to_pylist())
-                at = end
                 if block.full():
                     yield block.row()
-                    block = _Block(_loaded[key], keep_groups)
+                    block = _Block(_loaded[key], keep_groups, regular)
+                block.add(batch.column(0).slice(at, end - at), batch.column(1).slice(at, end - at).to_pylist())
+                at = end
         if block.ids:
-            yield block.row()
+            yield block.row(last=True)
 
     kind = documents.schema[id_col].dataType.simpleString()
     blocks = rows.mapInArrow(align, f"block string, regular array<long>, pairs array<long>, n array<long>, ids array<{kind}>, "
