@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from worklens.functions import text as tx
 from worklens.operators import ordering
+from worklens.operators.stems import message_nouns
 
 CORPUS = ["receive_time", "report_time", "spam_type", "ad_type", "content"]
 REPORT_ORDER = ["report_time", "receive_time", "spam_type", "ad_type"]
@@ -132,14 +133,19 @@ def keyword_features(stripped: DataFrame, stop_words=tx.STOP_WORDS) -> DataFrame
                     F.size("noun").alias("noun_count")))
 
 
-def noun_features(stripped: DataFrame, tagger=None, stop_words=tx.STOP_WORDS) -> DataFrame:
-    """Like :func:`keyword_features`, with ``noun`` holding the distinct nouns of ``process_text``:
-    from ``tagger`` (``text -> [(word, tag)]``) when given, else the rule-based Hangul stand-in."""
-    nouns = (tx.tagged_nouns("process_text", tagger, stop_words) if tagger is not None
-             else tx.hangul_nouns("process_text", stop_words))
-    return (stripped.withColumn("noun", nouns)
-            .select(*CORPUS, F.length("content").alias("content_len"), "process_text", "noun",
-                    F.size("noun").alias("noun_count")))
+def noun_features(stripped: DataFrame, tagger=None, stop_words=tx.STOP_WORDS, stems: DataFrame | None = None) -> DataFrame:
+    """Like :func:`keyword_features`, with ``noun`` holding the distinct nouns of ``process_text``.
+
+    They come from ``tagger`` (``text -> [(word, tag)]``) when given, from the ``stems`` of
+    :func:`worklens.operators.stems.learn_stems` when given, else from the rule-based Hangul stand-in.
+    """
+    if tagger is None and stems is not None:
+        found = message_nouns(stripped, stems, stop_words)
+        named = stripped.join(found, on="content", how="left").withColumn("noun", F.coalesce("noun", F.array().cast("array<string>")))
+    else:
+        named = stripped.withColumn("noun", tx.hangul_nouns("process_text", stop_words) if tagger is None
+                                    else tx.tagged_nouns("process_text", tagger, stop_words))
+    return named.select(*CORPUS, F.length("content").alias("content_len"), "process_text", "noun", F.size("noun").alias("noun_count"))
 
 
 def keyword_rich(features: DataFrame, n: int = 5) -> DataFrame:

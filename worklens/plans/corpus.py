@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from worklens.functions import text as tx
 from worklens.operators import corpus as op
+from worklens.operators import stems
 from worklens.sources import tables
 from worklens.sources.store import scratch_path
 
@@ -99,10 +100,16 @@ def extract_message_nouns(spark: SparkSession, root: str, tagger=None) -> DataFr
     """De-duplicated messages with their distinct nouns in first-seen order.
 
     ``tagger`` is an optional Korean morphological analyser (``text -> [(word, tag)]``) whose
-    common, proper, numeral and pronoun tags are kept; without one a rule-based stand-in strips
-    particles from Hangul words and drops predicate forms.
+    common, proper, numeral and pronoun tags are kept. Without one, nouns are the stems that
+    :func:`message_word_stems` learns from the same messages, predicate forms left out.
     """
-    return op.noun_features(op.strip_text(_unique(spark, root)), tagger)
+    stripped = op.strip_text(_unique(spark, root))
+    return op.noun_features(stripped, tagger, stems=None if tagger else message_word_stems(spark, root))
+
+
+def message_word_stems(spark: SparkSession, root: str) -> DataFrame:
+    """Every word of the messages with its count and the stem that the corpus shows it to have."""
+    return stems.learn_stems(stems.words_of(op.strip_text(_unique(spark, root))))
 
 
 def keyword_rich_messages(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
