@@ -35,3 +35,10 @@ def test_documents(spark, odd_documents):
     decoded = sorted((r.doc_id, bytes(r.bytes)) for r in bp.decode_ids(encoded).collect())
     assert decoded == sorted((r.doc_id, (r.text or "").encode()) for r in odd_documents.collect())
     assert bp.decode_ids(bp.encode_texts(odd_documents.limit(0))).count() == 0
+
+
+def test_a_word_of_a_million_letters():
+    # A made-up gene sequence.
+    word = "".join(random.Random(2).choices("acgt", k=1_000_000))
+    ids = bp.BytePairs(bp.read_ranks()).encode([f"{word} end"])
+    assert ids == [np.array(reference().encode_ordinary(f"{word} end"), "<u4").tobytes()]

@@ -50,7 +50,7 @@ GROUP BY piece ORDER BY piece
 # The same result in fewer steps. Once a token is made, no pair with it ranks below it, so the other pairs
 # of the same rank contract next anyway.
 ENCODE_LONG_SQL = """
-WITH RECURSIVE tokens(piece, place, id, next, step) AS (
+WITH RECURSIVE tokens(piece, place, id, next, step) USING KEY (piece, place) AS (
   SELECT piece, place, id, next, 0 FROM bytes
   UNION ALL (
     WITH pairs AS MATERIALIZED (
