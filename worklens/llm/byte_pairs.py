@@ -22,8 +22,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPACE = "\t-\r \x85\xa0  -     　"
 _UNIT_PATTERN = f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+"
 
-#: Bytes and tokens in one query, and pieces and words with their ids that a task remembers.
-QUERY_BYTES, QUERY_TOKENS, REMEMBERED_PIECES, REMEMBERED_WORDS = 250_000, 300_000, 500_000, 350_000
+#: Words that are one piece.
+_PLAIN_PATTERN = " ?[A-Za-z]+"
+
+#: Bytes and tokens in one query, and words and pieces with their ids that a task remembers.
+QUERY_BYTES, QUERY_TOKENS, REMEMBERED_WORDS = 250_000, 300_000, 600_000
 TEXT_CHUNK = 2_000_000
 #: Pieces of fewer bytes contract one pair a step, longer ones all pairs of least rank at once.
 LONG_PIECE = 100
@@ -103,7 +106,8 @@ class BytePairs:
                     bytes=pa.array([token.decode("latin-1") for token in ranks]))
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.units = re.compile(_UNIT_PATTERN).findall
-        self.pieces: dict[str, bytes] = {}
+        self.plain = re.compile(_PLAIN_PATTERN).fullmatch
+        # Words and their pieces together, as a piece by itself has the same ids as within a word.
         self.known: dict[str, bytes] = {}
 
     def _table(self, name: str, **columns: pa.Array) -> None:
@@ -134,7 +138,7 @@ class BytePairs:
                 "id": self.byte_id[np.frombuffer(b"".join(coded[begin:end]), np.uint8)], "next": following}))
             ids = self.db.sql(query).to_arrow_table()["ids"].combine_chunks()
             packed, cuts = ids.values.to_numpy().astype("<u4").tobytes(), (4 * ids.offsets.to_numpy()).tolist()
-            self.pieces.update(zip(pieces[begin:end], (packed[a:b] for a, b in zip(cuts[:-1], cuts[1:]))))
+            self.known.update(zip(pieces[begin:end], (packed[a:b] for a, b in zip(cuts[:-1], cuts[1:]))))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -142,14 +146,11 @@ class BytePairs:
         words = set().union(*units)
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {word: self.known[word] for word in words & self.known.keys()}
-        new = list(words - self.known.keys())
-        split = [self.split(word) for word in new]
-        pieces = set().union(*split)
-        if len(self.pieces) > REMEMBERED_PIECES:
-            self.pieces = {piece: self.pieces[piece] for piece in pieces & self.pieces.keys()}
-        if missing := pieces - self.pieces.keys():
-            self._merge(list(missing))
-        self.known.update(zip(new, (b"".join(map(self.pieces.__getitem__, own)) for own in split)))
+        new = words - self.known.keys()
+        mixed = [word for word in new if not self.plain(word)]
+        split = [self.split(word) for word in mixed]
+        self._merge(list(new.difference(mixed).union(*split) - self.known.keys()))
+        self.known.update(zip(mixed, [b"".join(map(self.known.__getitem__, own)) for own in split]))
         return [b"".join(map(self.known.__getitem__, own)) for own in units]
 
     def decode(self, ids: list[bytes]) -> list[bytes]:
