@@ -64,6 +64,16 @@ def enable_legacy_charsets(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.legacy.codingErrorAction", "true")
 
 
+def decode_or_null(spark: SparkSession, c, charset: str) -> Column:
+    """Bytes as text, or NULL if they are not valid in ``charset`` (UTF-8, or one without U+FFFD)."""
+    if charset.upper() == "UTF-8":
+        text = _col(c).cast("string")
+        return F.when(F.is_valid_utf8(text), text)
+    enable_legacy_charsets(spark)
+    text = F.decode(_col(c), charset)
+    return F.when(~F.contains(text, F.lit("\ufffd")), text)
+
+
 def cp949_length(c) -> Column:
     """Bytes of the text in CP949; a character CP949 cannot encode counts one byte."""
     return F.octet_length(F.encode(_col(c), CP949))

@@ -157,6 +157,14 @@ def keyword_frequency(rich: DataFrame) -> DataFrame:
     return rich.select(F.explode("noun").alias("keyword")).groupBy("keyword").agg(F.count(F.lit(1)).alias("count"))
 
 
+def keyword_pairs(rich: DataFrame) -> DataFrame:
+    """Messages per pair of keywords that stand in one noun list: ``keyword_a < keyword_b, count``."""
+    lists = rich.select(F.array_sort("noun").alias("noun"))
+    firsts = lists.select("noun", F.posexplode("noun").alias("_i", "keyword_a"))
+    pairs = firsts.select("keyword_a", F.explode(F.slice("noun", F.col("_i") + 2, F.size("noun"))).alias("keyword_b"))
+    return pairs.groupBy("keyword_a", "keyword_b").agg(F.count(F.lit(1)).alias("count"))
+
+
 def top_keywords(rich: DataFrame, by: str = "ad_type", k: int = 100) -> DataFrame:
     counts = (rich.where(F.col(by).isNotNull()).select(by, F.explode("noun").alias("keyword"))
               .groupBy(by, "keyword").agg(F.count(F.lit(1)).alias("count")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from worklens.functions import text as tx
 from worklens.operators import corpus as op
 from worklens.operators import stems
-from worklens.sources import tables
+from worklens.sources import dumps, tables
 from worklens.sources.store import scratch_path
 
 
@@ -25,6 +25,13 @@ def _features(spark, root) -> DataFrame:
     return op.keyword_features(op.strip_text(_unique(spark, root)))
 
 
+def read_dump_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbered lines of the dump files below ``folder``: ``monthly/`` in UTF-8, ``yearly/`` in CP949."""
+    parts = [dumps.read_lines(spark, f"{folder}/{kind}", charset).withColumn("path", F.concat(F.lit(f"{kind}/"), "path"))
+             for kind, charset in (("monthly", dumps.UTF8), ("yearly", tx.CP949))]
+    return parts[0].unionByName(parts[1])
+
+
 def consolidate_monthly_complaints(spark: SparkSession, root: str, month: str = "202211",
                                    out_path: str | None = None) -> DataFrame:
     """Cleans one month of pipe-delimited dump files into complaint rows and writes them by month."""
@@ -129,6 +136,11 @@ def keyword_document_frequency(spark: SparkSession, root: str) -> DataFrame:
     return op.keyword_frequency(op.keyword_rich(_features(spark, root)))
 
 
+def corpus_keyword_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """Keyword pairs by the number of keyword-rich messages that hold both."""
+    return op.keyword_pairs(op.keyword_rich(_features(spark, root)))
+
+
 def top_keywords_per_ad_type(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The ``k`` keywords found in most keyword-rich messages of each ad category."""
     return op.top_keywords(op.keyword_rich(_features(spark, root)), "ad_type", k)
