@@ -68,3 +68,11 @@ def test_no_documents_and_only_empty_ones(spark):
     assert len(out) == 3 and all(tuple(r)[1:] == (0, 0, 0, 0, 0, 0, "") for r in out)
     empty = align_tokens(nothing.limit(0))
     assert empty.documents().count() == 0 and empty.pairs().count() == 0
+
+
+def test_a_block_moves_as_one_compressed_value(spark):
+    texts = [" ".join(f"w{i * k % 911}" for i in range(400)) for k in range(1, 40)]
+    made = align_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1))
+    assert made.blocks.columns == ["block", "regular", "pairs", "n", "body"]
+    units = sum(len(text.split()) for text in texts)
+    assert sum(len(r.body) for r in made.blocks.select("body").collect()) < 4 * units

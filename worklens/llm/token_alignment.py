@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from worklens.sources.store import save_table
 
 #: A block ends after so many different units or units in all.
-BLOCK_UNITS, BLOCK_PLACES = 50_000, 500_000
+BLOCK_UNITS, BLOCK_PLACES = 150_000, 1_500_000
 #: Bytes and documents aligned at a time, and units encoded as one text.
 _CHUNK, _ROWS, _TOGETHER = 500_000, 250, 500
 _split, _mixed_space = re.compile(r"(?<=\S)(?= )").split, re.compile(r"\s |\0").search
@@ -49,6 +49,21 @@ def _spread(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
 
 
+def _pack(columns: dict[str, pa.Array]) -> bytes:
+    """Columns of one row, compressed."""
+    batch = pa.record_batch(list(columns.values()), names=list(columns))
+    with pa.BufferOutputStream() as out:
+        with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            writer.write_batch(batch)
+        return out.getvalue().to_pybytes()
+
+
+def _unpack(body: pa.Buffer) -> dict[str, pa.Array]:
+    """The values of every packed column."""
+    batch = pa.ipc.open_stream(body).read_next_batch()
+    return {name: batch.column(name).flatten() for name in batch.schema.names}
+
+
 class TokenizerPair:
     """A byte-level tokenizer (A) and a piece tokenizer with byte fallback (B) over the same bytes."""
 
@@ -195,6 +210,7 @@ class _Block:
     def row(self, last: bool = False) -> pa.RecordBatch:
         """The block as one row. Links are positions in ``pairs``, or ``-1 - a`` for pairs of the same bytes.
 
+        All that only :meth:`Alignment.documents` reads is packed into ``body``, since a row moves as a whole.
         The last block of a task brings the documents that the task counted per pair of the same bytes.
         """
         if self.irregular:
@@ -204,12 +220,13 @@ class _Block:
         a, b = np.divmod(links, len(self.pair.b_bytes))
         links = np.where(self.pair.same[a] == b, -1 - a, np.searchsorted(pairs, links))
         ids = pa.concat_arrays(self.ids)
-        columns = {
-            "block": pa.array([uuid.uuid4().hex]), "regular": pa.array([self.regular if last else self.regular[:0]]), "pairs": pa.array([pairs]),
-            "n": pa.array([n]), "ids": pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+        body = _pack({
+            "pairs": pa.array([pairs]), "ids": pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
             "groups": pa.array([self.groups], pa.list_(pa.string())), "sums": pa.array([np.concatenate(self.sums).ravel()]),
             "sizes": pa.array([np.array(self.sizes, np.int32)]), "places": pa.array([_joined(self.places, np.int32)]),
-            "unit_links": pa.array([np.diff(self.first).astype(np.int32)]), "links": pa.array([links.astype(np.int32)])}
+            "unit_links": pa.array([np.diff(self.first).astype(np.int32)]), "links": pa.array([links.astype(np.int32)])})
+        columns = {"block": pa.array([uuid.uuid4().hex]), "regular": pa.array([self.regular if last else self.regular[:0]]),
+                   "pairs": pa.array([pairs]), "n": pa.array([n]), "body": pa.array([body], pa.binary())}
         return pa.record_batch(list(columns.values()), names=list(columns))
 
 
@@ -226,8 +243,8 @@ def read_tokenizers(folder: str | None = None) -> tuple[str, bytes]:
 class Alignment:
     """The aligned tokens of a corpus, see :func:`align_tokens`."""
 
-    def __init__(self, blocks: DataFrame, pair: TokenizerPair):
-        self.blocks, self.pair = blocks, pair
+    def __init__(self, blocks: DataFrame, pair: TokenizerPair, id_type: str):
+        self.blocks, self.pair, self.id_type = blocks, pair, id_type
         # The blocks' vectors add up to one as long as A's vocabulary.
         total = (blocks.select(F.posexplode("regular").alias("a", "n")).where("n > 0").groupBy("a").agg(F.sum("n").alias("n")).toPandas())
         self.regular = np.zeros(len(pair.same), np.int64)
@@ -254,13 +271,14 @@ class Alignment:
         shared = self.blocks.sparkSession.sparkContext.broadcast((self.regular, best))
         counted = (self._listed.join(self._totals, on="pair").groupBy("block")
                    .agg(F.collect_list("at").alias("at"), F.collect_list("documents").alias("documents")))
-        rows = self.blocks.drop("regular", "n").join(counted, on="block", how="left")
+        rows = self.blocks.select("block", "body").join(counted, on="block", how="left").select("body", "at", "documents")
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             regular, best = shared.value
             for batch in batches:
                 for k in range(len(batch)):
-                    flat = {name: batch.column(name).slice(k, 1).flatten() for name in batch.schema.names if name != "block"}
+                    flat = _unpack(batch.column("body")[k].as_buffer())
+                    flat |= {name: batch.column(name).slice(k, 1).flatten() for name in ("at", "documents")}
                     array = {name: column.to_numpy() for name, column in flat.items() if name not in ("ids", "groups")}
                     totals = np.zeros(len(array["pairs"]), np.int64)
                     totals[array["at"]] = array["documents"]
@@ -278,8 +296,7 @@ class Alignment:
                     yield pa.record_batch([flat["ids"], *array["sums"].reshape(-1, 4).T.copy(), *own, flat["groups"]],
                                           names=[id_col, "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
 
-        kind = self.blocks.schema["ids"].dataType.elementType.simpleString()
-        return rows.mapInArrow(read, f"`{id_col}` {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, "
+        return rows.mapInArrow(read, f"`{id_col}` {self.id_type}, n_a long, n_b long, n_groups long, n_links long, n_best long, "
                                      "count_sum long, groups string")
 
 
@@ -322,7 +339,5 @@ def align_tokens(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
             yield block.row(last=True)
 
     kind = documents.schema[id_col].dataType.simpleString()
-    blocks = rows.mapInArrow(align, f"block string, regular array<long>, pairs array<long>, n array<long>, ids array<{kind}>, "
-                                    "groups array<string>, sums array<long>, sizes array<int>, places array<int>, "
-                                    "unit_links array<int>, links array<int>")
-    return Alignment(save_table(blocks, "token-alignment"), TokenizerPair(*files))
+    blocks = rows.mapInArrow(align, "block string, regular array<long>, pairs array<long>, n array<long>, body binary")
+    return Alignment(save_table(blocks, "token-alignment"), TokenizerPair(*files), kind)
