@@ -121,3 +121,8 @@ def test_noun_query_keeps_one_row_per_unique_message(spark, sf001):
     out = corpus.extract_message_nouns(spark, sf001)
     assert out.count() == corpus.dedupe_messages(spark, sf001).count()
     assert out.where("noun_count <> size(noun)").count() == 0
+
+
+def test_category_terms_are_scored_without_the_messages(spark, sf001):
+    scored = corpus.ad_type_term_tfidf(spark, sf001)
+    assert "content" not in scored._jdf.queryExecution().optimizedPlan().toString()
