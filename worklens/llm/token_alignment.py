@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from worklens.sources.store import save_table
 
 #: A block ends after so many different units or units in all.
-BLOCK_UNITS, BLOCK_PLACES = 150_000, 1_500_000
+BLOCK_UNITS, BLOCK_PLACES = 75_000, 750_000
 #: Bytes and documents aligned at a time, and units encoded as one text.
 _CHUNK, _ROWS, _TOGETHER = 500_000, 250, 500
 _split, _mixed_space = re.compile(r"(?<=\S)(?= )").split, re.compile(r"\s |\0").search
