@@ -34,11 +34,11 @@ ENDINGS, CLASSES = 4096, 64
 #: Clustering ends when two rounds, one for each half of the words, raise the log10 likelihood of a token by less.
 TOLERANCE = 1e-3
 #: Neighbours counted in one row of their table, about, and tokens that a task holds before it passes their pairs on.
-ROW_PAIRS, HELD_TOKENS = 200_000, 4_000_000
+ROW_PAIRS, HELD_TOKENS = 200_000, 1_000_000
 #: Added to every count, also to that of one unseen word per class.
 SMOOTHING = 0.1
 #: Distinct words that a task counts before it passes them on.
-COUNTED_WORDS = 2_000_000
+COUNTED_WORDS = 500_000
 
 _END = np.array([0x5EED], np.uint64)
 
