@@ -126,3 +126,11 @@ def test_noun_query_keeps_one_row_per_unique_message(spark, sf001):
 def test_category_terms_are_scored_without_the_messages(spark, sf001):
     scored = corpus.ad_type_term_tfidf(spark, sf001)
     assert "content" not in scored._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_terms_are_counted_within_their_message(spark):
+    rows = [("b", "to be or not to be"), ("b", "to be or not to be"), ("a", "a . b"), ("n", None)]
+    counts = corpus.op.term_counts(spark.createDataFrame(rows, "content string, process_text string"))
+    assert sorted(map(tuple, counts.collect())) == [("b", "be", 4), ("b", "not", 2), ("b", "or", 2), ("b", "to", 4)]
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Aggregate")
