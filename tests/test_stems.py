@@ -61,3 +61,12 @@ def test_nouns_that_end_like_a_particle_survive(spark):
     assert nouns[texts[2]] == ["전문가", "고양이", "제주도"]
     assert nouns[texts[3]] == ["상담", "무료"] and nouns[texts[5]] == nouns[texts[6]] == []
     assert all(r.noun_count == len(r.noun) for r in made) and len(made) == len(texts)
+
+
+def test_nouns_are_gathered_without_the_texts_of_their_messages(spark):
+    rows = [("x", "대출 상담 대출"), ("y", "상담"), ("z", "...")]
+    learned = st.learn_stems(spark.createDataFrame([("대출",), ("상담",)], "word string"))
+    found = st.message_nouns(spark.createDataFrame(rows, "content string, process_text string"), learned)
+    assert {r.content: r.noun for r in found.collect()} == {"x": ["대출", "상담"], "y": ["상담"]}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "content" in line]

@@ -83,11 +83,13 @@ def noun_table(stems: DataFrame) -> DataFrame:
 def message_nouns(stripped: DataFrame, stems: DataFrame, stop_words=tx.STOP_WORDS, min_length: int = 2) -> DataFrame:
     """``content, noun``: each message's distinct nouns in first-seen order, predicates and stop words left out.
 
-    Messages without any noun have no row.
+    Messages without any noun have no row. They are stored with a number, which stands for the message at each of its words.
     """
-    words = stripped.select("content", F.posexplode(F.regexp_extract_all("process_text", F.lit(r"\p{IsHangul}+"), F.lit(0))).alias("at", "word"))
+    messages = save_table(stripped.select("content", "process_text").distinct().withColumn("id", F.monotonically_increasing_id()), "noun-messages")
+    words = messages.select("id", F.posexplode(F.regexp_extract_all("process_text", F.lit(r"\p{IsHangul}+"), F.lit(0))).alias("at", "word"))
     words = words.where(~F.col("word").rlike("(" + "|".join(tx.PREDICATE_ENDINGS) + ")$"))
-    nouns = (words.join(noun_table(stems), on="word", how="left").select("content", "at", F.coalesce("noun", "word").alias("noun"))
+    nouns = (words.join(noun_table(stems), on="word", how="left").select("id", "at", F.coalesce("noun", "word").alias("noun"))
              .where((F.length("noun") >= min_length) & ~F.col("noun").isin(*stop_words)))
-    first = nouns.groupBy("content", "noun").agg(F.min("at").alias("at"))
-    return first.groupBy("content").agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "noun"))), lambda p: p["noun"]).alias("noun"))
+    first = nouns.groupBy("id", "noun").agg(F.min("at").alias("at"))
+    lists = first.groupBy("id").agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "noun"))), lambda p: p["noun"]).alias("noun"))
+    return messages.join(lists, on="id").select("content", "noun")
